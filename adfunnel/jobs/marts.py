@@ -3,50 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from adfunnel.jobs import inputs
 from adfunnel.jobs.inputs import AGE_RANGE_SQL, CUSTOMER_DETAIL_SQL
 from adfunnel.jobs.tables import write_and_read_back
 from adfunnel.plans import detail, marts
-
-_S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-CUSTOMER_SOURCES_SCHEMA = _schema(
-    ("sources", _S), ("channels", _S), ("device_type", _S), ("user_count", _L), ("total_count", _L), ("bdp_day", _S)
-)
-CUSTOMER_CUBE_SCHEMA = _schema(
-    ("sources", _S), ("channels", _S), ("device_type", _S), ("age_range", _S), ("gender", _I),
-    ("area_code", _S), ("age_range_count", _L), ("total_count", _L), ("bdp_day", _S)
+from adfunnel.plans.mart_schemas import (
+    CLICK_CUBE_SCHEMA,
+    CUSTOMER_CUBE_SCHEMA,
+    CUSTOMER_SOURCES_SCHEMA,
+    EXPOSURE_CUBE_SCHEMA,
+    EXPOSURE_SOURCES_SCHEMA,
+    REGISTER_USERS_SCHEMA,
 )
-EXPOSURE_SOURCES_SCHEMA = _schema(
-    ("sources", _S), ("channels", _S), ("device_type", _S), ("exposure_count", _L), ("exposure_share", _D),
-    ("bdp_day", _S)
-)
-EXPOSURE_CUBE_SCHEMA = _schema(
-    ("sources", _S), ("channels", _S), ("device_type", _S), ("age_range", _S), ("gender", _I),
-    ("area_code", _S), ("exposure_count", _L), ("exposure_share", _D), ("bdp_day", _S)
-)
-REGISTER_USERS_SCHEMA = _schema(
-    ("device_type", _S), ("sources", _S), ("channels", _S), ("register_count", _L), ("bdp_day", _S)
-)
-CLICK_CUBE_SCHEMA = _schema(
-    ("sources", _S), ("channels", _S), ("age_range", _S), ("aid", _S), ("click_count", _L), ("bdp_day", _S)
-)
-
-MART_SCHEMAS = {
-    "dm_customer_sources": CUSTOMER_SOURCES_SCHEMA,
-    "dm_customer_cube": CUSTOMER_CUBE_SCHEMA,
-    "dm_exposure_sources": EXPOSURE_SOURCES_SCHEMA,
-    "dm_exposure_cube": EXPOSURE_CUBE_SCHEMA,
-    "dm_register_users": REGISTER_USERS_SCHEMA,
-    "dm_click_cube": CLICK_CUBE_SCHEMA,
-}
 
 
 def dm_customer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
