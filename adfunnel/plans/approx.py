@@ -25,7 +25,11 @@ PERCENTILE_ACCURACY = 10_000
 def approx_reach_by_source(customers: DataFrame) -> DataFrame:
     """Estimated distinct people and exact events per day, source, channel, device."""
     return customers.groupBy(DAY, *CUSTOMER_SOURCES_DIMS).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("idcard", THETA_LG_NOM_ENTRIES)).cast("double").alias(
+        # The sketch ignores empty strings, so every id gets a one-character
+        # prefix: '' then counts as a value while distinctness is unchanged.
+        F.theta_sketch_estimate(
+            F.theta_sketch_agg(F.concat(F.lit("#"), F.col("idcard")), THETA_LG_NOM_ENTRIES)
+        ).cast("double").alias(
             "people_estimate"
         ),
         count_rows().alias("events"),
