@@ -42,7 +42,8 @@ def asof_latest(
     fields = [time, *payload]
     ref_type = refs.select(F.struct(*[F.col(c) for c in fields]).alias("r")).schema["r"].dataType
     probe_type = probes.select(F.struct(*[F.col(c) for c in probes.columns]).alias("p")).schema["p"].dataType
-    ref_rows = refs.select(
+    # A NULL key matches nothing, so reference rows without a key are dropped.
+    ref_rows = refs.where(F.col(key).isNotNull()).select(
         key, time, F.lit(0).alias("_kind"), F.struct(*[F.col(c) for c in fields]).alias("_ref"),
         F.lit(None).cast(probe_type).alias("_probe"),
     )

@@ -28,6 +28,7 @@ from adfunnel.model import (
 )
 from adfunnel.operators.metrics import count_distinct_non_null, count_rows, share_of_day
 from adfunnel.operators.profile_join import profile_pair_counts
+from adfunnel.operators.sessionize import visit_starts
 
 
 def _count_if(cond: Column) -> Column:
@@ -348,3 +349,31 @@ def channel_rolling_7day(log: DataFrame, window_days: int = 7) -> DataFrame:
     return out.withColumn(
         "ctr_7d", F.try_divide(F.col("clicks_7d").cast("double"), F.col("exposures_7d").cast("double"))
     )
+
+
+# ---------------------------------------------------------------- visits
+
+VISIT_GAP_MS = 1_800_000
+
+
+def device_visit_rows(log: DataFrame) -> DataFrame:
+    """Rows that belong to a device's visits, collapsed to counts per
+    (device, time, session): ``device_num, ct, release_session, n``."""
+    rows = log.where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
+    return rows.groupBy("device_num", "ct", SESSION).agg(count_rows().alias("n"))
+
+
+def visits_of(weighted_rows: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Visits from rows collapsed per (device, time, session) with counts ``n``."""
+    tagged = visit_starts(weighted_rows, "device_num", "ct", gap_ms)
+    return tagged.groupBy("device_num", "visit_start").agg(
+        F.max("ct").alias("visit_end"),
+        F.sum("n").cast("bigint").alias("row_count"),
+        count_distinct_non_null(SESSION).alias("session_count"),
+    ).select("device_num", "visit_start", "visit_end", "row_count", "session_count")
+
+
+def device_visits(log: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Visits per device: runs of rows whose consecutive event times differ by at
+    most ``gap_ms``; start, end, rows and distinct sessions of each visit."""
+    return visits_of(device_visit_rows(log), gap_ms)

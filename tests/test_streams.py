@@ -62,6 +62,8 @@ CASES = {
                          js.STREAM_CUSTOMER_SOURCES_SQL),
     "exposure_cube": (lambda spark, d: lambda p, o, c: s.stream_exposure_cube(spark, p, inputs.customer_history(spark, d), o, c),
                       js.STREAM_EXPOSURE_CUBE_SQL),
+    "device_visits": (lambda spark, d: lambda p, o, c: s.stream_device_visits(spark, p, o, c),
+                      js.STREAM_DEVICE_VISITS_SQL),
     "click_cube": (lambda spark, d: lambda p, o, c: s.stream_click_cube(spark, p, inputs.customer_history(spark, d), o, c),
                    js.STREAM_CLICK_CUBE_SQL),
 }
