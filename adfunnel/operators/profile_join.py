@@ -8,13 +8,15 @@ single task.  Instead both sides are first collapsed to counts per
 joined on the session, and each output group sums the products of the two
 counts.  The result equals counting the raw pairs.
 
-Sessions whose collapsed event side is still large (the placeholder) are
-salted: their event rows are spread over ``salt_buckets`` buckets by a hash
-of the event dimensions and their customer rows are replicated once per
-bucket, so their products are computed by several tasks.  The hot-session
-list is the ``max_hot_sessions`` largest sessions above ``hot_threshold``
-collapsed rows, so the broadcast list has a fixed size bound; every other
-session joins unsalted and exactly.
+After collapsing, a hot session is bounded by its number of distinct
+dimension combinations, not by its rows.  When the join is shuffled, Spark's
+adaptive skew-join handling splits an oversized session partition into
+several tasks.  Explicit salting is available too (``salt_buckets > 1``):
+the event rows of hot sessions are spread over ``salt_buckets`` buckets by a
+hash of the event dimensions and their customer rows are replicated once per
+bucket.  The hot-session list is the ``max_hot_sessions`` largest sessions
+above ``hot_threshold`` collapsed rows, so the broadcast list has a fixed
+size bound; every other session joins unsalted and exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from pyspark.sql import functions as F
 from adfunnel.model import SESSION
 from adfunnel.operators.metrics import count_rows
 
-DEFAULT_SALT_BUCKETS = 16
+# Explicit salting is off by default; adaptive skew-join splitting covers
+# shuffled joins, and broadcast joins have no skewed partition.
+DEFAULT_SALT_BUCKETS = 1
 DEFAULT_HOT_THRESHOLD = 2048
 DEFAULT_MAX_HOT_SESSIONS = 1000
 
@@ -41,11 +45,15 @@ def session_counts(df: DataFrame, dims: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def hot_sessions(counts: DataFrame, threshold: int, limit: int) -> DataFrame:
-    """At most ``limit`` sessions with more than ``threshold`` rows in ``counts``."""
+def hot_sessions(counts: DataFrame, weight: str, threshold: int, limit: int) -> DataFrame:
+    """At most ``limit`` sessions with more than ``threshold`` rows in ``counts``.
+
+    The weight column is summed too, so the plan of ``counts`` is kept whole
+    and Spark reuses its shuffle instead of recomputing it.
+    """
     return (
         counts.groupBy(SESSION)
-        .agg(count_rows().alias("_rows"))
+        .agg(count_rows().alias("_rows"), F.sum(weight).alias("_weight"))
         .where(F.col("_rows") > threshold)
         .orderBy(F.col("_rows").desc(), F.col(SESSION))
         .limit(limit)
@@ -74,7 +82,7 @@ def profile_pair_counts(
     e = session_counts(events, event_dims, "_e")
     c = session_counts(customers, profile_dims, "_c")
     if salt_buckets > 1:
-        hot = F.broadcast(hot_sessions(e, hot_threshold, max_hot_sessions))
+        hot = F.broadcast(hot_sessions(e, "_e", hot_threshold, max_hot_sessions))
         e = (
             e.join(hot, SESSION, "left")
             .withColumn(

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -68,21 +70,23 @@ def day_range(begin: str, end: str, include_end: bool = False) -> list[str]:
 
 
 class RunJournal:
-    """Append-only Parquet journal of finished steps per run key.
+    """Journal of finished steps per run key, one small Parquet file per step.
 
-    A run key with a ``complete`` step starts a new generation when run
-    again; otherwise the latest generation's finished steps are skipped.
+    Every step is written to its own folder, so steps finishing at the same
+    time never share a commit directory.  A run key whose latest generation
+    holds a ``complete`` step starts a new generation when run again;
+    otherwise the latest generation's finished steps are skipped.
     """
 
     SCHEMA = "run_key string, gen int, step string, at_ms bigint"
 
     def __init__(self, spark: SparkSession, path: str, run_key: str):
-        self.spark, self.path, self.run_key = spark, path, run_key
+        self.spark, self.root = spark, f"{path}/{run_key}"
+        self.run_key = run_key
         self.gen, self.done = 0, set()
-        if table_exists(spark, path):
-            rows = spark.read.schema(self.SCHEMA).parquet(path).where(F.col("run_key") == run_key).select(
-                "gen", "step"
-            ).collect()
+        self._lock = threading.Lock()
+        if table_exists(spark, f"{self.root}/*/*"):
+            rows = spark.read.schema(self.SCHEMA).parquet(f"{self.root}/*/*").select("gen", "step").collect()
             if rows:
                 last = max(r.gen for r in rows)
                 steps = {r.step for r in rows if r.gen == last}
@@ -93,8 +97,11 @@ class RunJournal:
 
     def record(self, step: str) -> None:
         row = [(self.run_key, self.gen, step, int(time.time() * 1000))]
-        self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self.done.add(step)
+        self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/g{self.gen}/{step}"
+        )
+        with self._lock:
+            self.done.add(step)
 
 
 def build_days(
@@ -108,12 +115,14 @@ def build_days(
     files_per_day: int = DEFAULT_FILES_PER_DAY,
     run_key: str | None = None,
     after_table: Callable[[str], None] | None = None,
+    max_parallel_tables: int = 4,
 ) -> DataFrame:
     """Build the four detail tables and six marts under ``warehouse`` for ``days``.
 
     ``profiles`` is the customer detail that exposures and clicks are matched
     against; by default the stored ``dw_customer`` table (all its days) plus
-    ``history``.  Returns ``table_name, bdp_day, row_count`` for every table
+    ``history``.  The four detail tables, then the six marts, are written by
+    up to ``max_parallel_tables`` concurrent Spark jobs.  Returns ``table_name, bdp_day, row_count`` for every table
     and processed day, read from the written tables.
     """
     days = sorted(set(days))
@@ -134,10 +143,22 @@ def build_days(
         if after_table is not None:
             after_table(table)
 
-    write("dw_customer", lambda: detail.customer_detail(day_log, None, as_of_year), True)
-    write("dw_exposure", lambda: detail.exposure_detail(day_log), True)
-    write("dw_click", lambda: detail.click_detail(day_log), True)
-    write("dw_register", lambda: detail.register_detail(day_log), True)
+    def run_all(steps: list[tuple[str, Callable[[], DataFrame], bool]]) -> None:
+        # Independent tables run as concurrent Spark jobs; the first failure
+        # is raised once the others have finished.
+        with ThreadPoolExecutor(max_workers=max(1, int(max_parallel_tables))) as pool:
+            futures = [pool.submit(write, *step) for step in steps]
+            errors = [f.exception() for f in futures]
+        for err in errors:
+            if err is not None:
+                raise err
+
+    run_all([
+        ("dw_customer", lambda: detail.customer_detail(day_log, None, as_of_year), True),
+        ("dw_exposure", lambda: detail.exposure_detail(day_log), True),
+        ("dw_click", lambda: detail.click_detail(day_log), True),
+        ("dw_register", lambda: detail.register_detail(day_log), True),
+    ])
 
     def stored(table: str) -> DataFrame:
         return filter_days(read_table(spark, path[table], TABLE_SCHEMAS[table]), days)
@@ -150,14 +171,16 @@ def build_days(
     # Both customer marts come from one read of the processed days' customers.
     day_customers = stored("dw_customer").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write("dm_customer_sources", lambda: marts.customer_sources(day_customers), False)
-        write("dm_customer_cube", lambda: marts.customer_cube(day_customers), False)
+        run_all([
+            ("dm_customer_sources", lambda: marts.customer_sources(day_customers), False),
+            ("dm_customer_cube", lambda: marts.customer_cube(day_customers), False),
+            ("dm_exposure_sources", lambda: marts.exposure_sources(stored("dw_exposure")), False),
+            ("dm_exposure_cube", lambda: marts.exposure_cube(stored("dw_exposure"), profiles), False),
+            ("dm_register_users", lambda: marts.register_users(stored("dw_register")), False),
+            ("dm_click_cube", lambda: marts.click_cube(stored("dw_click"), profiles), False),
+        ])
     finally:
         day_customers.unpersist()
-    write("dm_exposure_sources", lambda: marts.exposure_sources(stored("dw_exposure")), False)
-    write("dm_exposure_cube", lambda: marts.exposure_cube(stored("dw_exposure"), profiles), False)
-    write("dm_register_users", lambda: marts.register_users(stored("dw_register")), False)
-    write("dm_click_cube", lambda: marts.click_cube(stored("dw_click"), profiles), False)
     journal.record("complete")
     return table_day_counts(spark, warehouse, days)
 
