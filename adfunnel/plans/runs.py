@@ -185,10 +185,12 @@ def build_days(
     return table_day_counts(spark, warehouse, days)
 
 
-def table_day_counts(spark: SparkSession, warehouse: str, days: Sequence[str]) -> DataFrame:
-    """Rows each of the ten tables holds per day in ``days`` (0 when none)."""
+def table_day_counts(
+    spark: SparkSession, warehouse: str, days: Sequence[str], tables: Sequence[str] = ALL_TABLES
+) -> DataFrame:
+    """Rows each table holds per day in ``days`` (0 when none)."""
     out = None
-    for t in ALL_TABLES:
+    for t in tables:
         c = day_row_counts(spark, f"{warehouse}/{t}", TABLE_SCHEMAS[t], days).select(
             F.lit(t).alias("table_name"), DAY, "row_count"
         )
