@@ -9,12 +9,17 @@ Spark's JSON readers are lenient: they stop after the first value (so
 ``{"a":1} junk`` parses) and accept single-quoted strings.  Strict validity is
 therefore checked with three built-in expressions, all JVM-side:
 
-1. ``json_object_keys`` is not NULL: the text starts with a parseable object.
-2. ``json_array_length('[' || exts || ']') = 1``: wrapped in brackets it is an
-   array of exactly one element, so nothing but white space follows the object.
+1. ``json_array_length('[' || exts || ']') = 1``: wrapped in brackets the text
+   parses as an array of exactly one element, so it is one complete JSON
+   value with nothing but white space around it.
+2. The text starts (after white space) with ``{``, so that value is an object.
 3. No single quote remains once double-quoted strings are removed, so no
    single-quoted name or value was accepted.  The regular expression only
    runs on the rare rows that contain a single quote at all.
+
+Values are read from one parse of the payload into a string map
+(``from_json``).  The map keeps repeated keys in document order and a map
+lookup returns the first match, which gives first-value-wins.
 """
 
 from __future__ import annotations
@@ -44,29 +49,35 @@ def is_json_object(exts: Column | str) -> Column:
     )
     return F.coalesce(
         e.isNotNull()
-        & F.json_object_keys(e).isNotNull()
+        & e.rlike(r"^\s*\{")
         & (F.json_array_length(F.concat(F.lit("["), e, F.lit("]"))) == 1)
         & no_single_quotes,
         F.lit(False),
     )
 
 
-def payload_value(exts: Column | str, key: str, valid: Column | None = None) -> Column:
+def payload_map(exts: Column | str) -> Column:
+    """The payload's top-level keys and values as a string map (repeats kept)."""
+    return F.from_json(_col(exts), "map<string,string>")
+
+
+def payload_value(exts: Column | str, key: str, valid: Column | None = None, parsed: Column | None = None) -> Column:
     """The value of top-level ``key`` in ``exts`` as a string (see module doc)."""
     e = _col(exts)
     ok = is_json_object(e) if valid is None else valid
-    return F.when(ok, F.get_json_object(e, f"$.{key}"))
+    m = payload_map(e) if parsed is None else parsed
+    return F.when(ok, F.try_element_at(m, F.lit(key)))
 
 
 def payload_values(exts: Column | str, keys: Iterable[str]) -> list[Column]:
     """``payload_value`` for several keys, aliased by key.
 
-    The validity test is shared; Spark's common-subexpression elimination
-    evaluates it once per row.
+    The validity test and the parse are shared; Spark's common-subexpression
+    elimination evaluates each once per row.
     """
     e = _col(exts)
-    ok = is_json_object(e)
-    return [payload_value(e, k, ok).alias(k) for k in keys]
+    ok, m = is_json_object(e), payload_map(e)
+    return [payload_value(e, k, ok, m).alias(k) for k in keys]
 
 
 def payload_form(exts: Column | str) -> Column:

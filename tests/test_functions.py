@@ -100,3 +100,14 @@ def test_filters_reach_the_scan(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(bdp_day" in plan
     assert "PushedFilters: [IsNotNull(release_status), EqualTo(release_status,01)]" in plan
     assert df.select(F.count("*")).collect()[0][0] == 1
+
+
+def test_payload_values_share_one_parse(spark):
+    from adfunnel.functions.payload import payload_values
+
+    # Made-up payloads: repeated keys, a number, a nested value, bad JSON.
+    df = spark.createDataFrame(
+        [('{"a":"1","b":2.50,"a":"3","b":"x"}',), ('{"a":{"z":[1, 2]},"b":null}',), ('{"a":"1"',)], "exts string"
+    )
+    got = [tuple(r) for r in df.select(*payload_values("exts", ["a", "b"])).collect()]
+    assert got == [("1", "2.5"), ('{"z":[1,2]}', None), (None, None)]
