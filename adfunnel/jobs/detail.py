@@ -26,8 +26,8 @@ def dw_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dw_exposure_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure detail as the original job filtered it (on code 06), kept to
-    reproduce historical output."""
+    """Exposure detail filtered on code 06, as historical exposure tables were
+    built, kept to reproduce their output."""
     df = detail.exposure_detail(inputs.session_log(spark, data_dir), code=STAGE_REGISTER)
     return write_and_read_back(spark, df, "dw_exposure_as_coded", EVENT_SCHEMA, DEFAULT_FILES_PER_DAY)
 

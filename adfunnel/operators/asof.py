@@ -1,15 +1,15 @@
-"""As-of lookup: for each probe row, the latest earlier-or-equal reference row
+"""As-of lookup: for each probe row, the latest earlier-or-equal lookup row
 of the same key.
 
 Spark has no as-of join, and a window over the whole key would put a hot key
 (the placeholder session) into one task.  The lookup is split by time
 bucket instead:
 
-1. Reference rows and probe rows are windowed per (key, bucket), ordered by
-   time, which finds the latest reference row inside the probe's bucket.
-2. Per (key, bucket) the latest reference row is summarised; a window over
+1. Lookup rows and probe rows are windowed per (key, bucket), ordered by
+   time, which finds the latest lookup row inside the probe's bucket.
+2. Per (key, bucket) the latest lookup row is summarised; a window over
    those summaries per key (one row per occupied bucket, a small group)
-   carries the latest reference row of earlier buckets forward.
+   carries the latest lookup row of earlier buckets forward.
 3. A probe without a match in its own bucket takes the carried row.
 
 Every window partition is bounded by one key's rows within one bucket, or by
@@ -42,7 +42,7 @@ def asof_latest(
     fields = [time, *payload]
     ref_type = refs.select(F.struct(*[F.col(c) for c in fields]).alias("r")).schema["r"].dataType
     probe_type = probes.select(F.struct(*[F.col(c) for c in probes.columns]).alias("p")).schema["p"].dataType
-    # A NULL key matches nothing, so reference rows without a key are dropped.
+    # A NULL key matches nothing, so lookup rows without a key are dropped.
     ref_rows = refs.where(F.col(key).isNotNull()).select(
         key, time, F.lit(0).alias("_kind"), F.struct(*[F.col(c) for c in fields]).alias("_ref"),
         F.lit(None).cast(probe_type).alias("_probe"),

@@ -54,8 +54,8 @@ def event_detail(log: DataFrame, code: str, days: Sequence[str] | None = None) -
 def exposure_detail(log: DataFrame, days: Sequence[str] | None = None, code: str = STAGE_EXPOSURE) -> DataFrame:
     """Exposure detail (``dw_exposure``): stage-03 rows.
 
-    ``code="06"`` reproduces the historical output of the original job, which
-    filtered on the registration code by mistake.
+    ``code="06"`` reproduces historical exposure tables, which were built by
+    filtering on the registration code by mistake.
     """
     return event_detail(log, code, days)
 

@@ -62,7 +62,7 @@ def test_click_delay_percentiles_rank_error(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r.day, q, v)
 
 
-def test_heavy_sessions_contract(spark):
+def test_heavy_sessions_bounds(spark):
     d = data_dir("sf0.1")
     shares = duck(d).sql("""
         SELECT s.bdp_day, s.release_session, s.n / t.n AS share FROM
