@@ -63,3 +63,17 @@ def test_daily_run_counts(spark):
     want = _expected_counts(duck(d), ["20260309"])
     assert_same_rows(got, want)
     assert got.where(F.col("bdp_day") != "20260309").count() == 0
+
+
+def test_completed_run_starts_a_new_generation(spark, tmp_path):
+    from adfunnel.jobs import inputs
+    from adfunnel.plans.runs import RunJournal, build_days
+
+    d = data_dir("odd")
+    wh = str(tmp_path / "wh")
+    log, hist = inputs.session_log(spark, d), inputs.customer_history(spark, d)
+    build_days(spark, log, hist, wh, ["20260309"], profiles=inputs.customers(spark, d), run_key="k")
+    journal = RunJournal(spark, f"{wh}/_run_journal", "k")
+    assert journal.gen == 1 and not journal.done
+    again = build_days(spark, log, hist, wh, ["20260309"], profiles=inputs.customers(spark, d), run_key="k")
+    assert again.where(F.col("row_count") > 0).count() > 0
