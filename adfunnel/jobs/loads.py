@@ -20,7 +20,7 @@ def session_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log files with the declared schema into a day-partitioned log
     table and return the table as read back (``bdp_day`` stays a string)."""
     target = f"{new_run_dir(spark, 'session_log')}/session_log"
-    write_day_partitions(inputs.session_log(spark, data_dir), target, LOG_SCHEMA, "overwrite", DEFAULT_FILES_PER_DAY)
+    write_day_partitions(inputs.session_log(spark, data_dir), target, LOG_SCHEMA, "overwrite")
     return read_table(spark, target, LOG_SCHEMA)
 
 

@@ -33,7 +33,7 @@ from adfunnel.model import (
 from adfunnel.operators.filters import filter_days
 from adfunnel.plans import detail, marts
 from adfunnel.plans.mart_schemas import MART_SCHEMAS
-from adfunnel.sources.sinks import DEFAULT_FILES_PER_DAY, day_row_counts, table_exists, write_day_partitions
+from adfunnel.sources.sinks import day_row_counts, table_exists, write_day_partitions
 from adfunnel.sources.tables import read_table
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -112,7 +112,7 @@ def build_days(
     days: Sequence[str],
     profiles: DataFrame | None = None,
     as_of_year: int = DEFAULT_AS_OF_YEAR,
-    files_per_day: int = DEFAULT_FILES_PER_DAY,
+    files_per_day: int | None = None,
     run_key: str | None = None,
     after_table: Callable[[str], None] | None = None,
     max_parallel_tables: int = 4,
@@ -122,7 +122,9 @@ def build_days(
     ``profiles`` is the customer detail that exposures and clicks are matched
     against; by default the stored ``dw_customer`` table (all its days) plus
     ``history``.  The four detail tables, then the six marts, are written by
-    up to ``max_parallel_tables`` concurrent Spark jobs.  Returns ``table_name, bdp_day, row_count`` for every table
+    up to ``max_parallel_tables`` concurrent Spark jobs.  Detail tables are
+    rebalanced into files sized by adaptive execution unless
+    ``files_per_day`` sets a hard bound per day.  Returns ``table_name, bdp_day, row_count`` for every table
     and processed day, read from the written tables.
     """
     days = sorted(set(days))

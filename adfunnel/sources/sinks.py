@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from adfunnel.model import DAY
 
-# Files per day written by the detail jobs unless told otherwise.
+# Hard bound on files per day for compacted tables.
 DEFAULT_FILES_PER_DAY = 4
 
 
@@ -97,8 +97,13 @@ def write_day_partitions(
     all others; ``mode="append"`` adds rows.  When ``days`` lists the days this
     write is responsible for, those of them with no rows in ``df`` are cleared,
     so a day that became empty does not keep stale rows.  Columns are matched
-    to ``schema`` by name.  ``files_per_day`` bounds the files written per day
-    (see ``spread_within_days``).
+    to ``schema`` by name.
+
+    File layout: by default rows are rebalanced by day (the ``REBALANCE``
+    hint), so adaptive execution writes each day as files of about the
+    advisory partition size, as many as the day's volume needs.
+    ``files_per_day`` instead bounds each day to that many even files (see
+    ``spread_within_days``).
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
@@ -106,6 +111,8 @@ def write_day_partitions(
     out = align_to_schema(df, schema)
     if files_per_day is not None:
         out = spread_within_days(out, files_per_day)
+    else:
+        out = out.hint("rebalance", DAY)
     empty_days: list[str] = []
     if days is not None and mode == "overwrite" and table_exists(spark, path):
         wanted = sorted(set(days))
