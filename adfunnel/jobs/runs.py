@@ -20,14 +20,16 @@ class StopRequested(RuntimeError):
 def run_days(spark: SparkSession, data_dir: str, warehouse: str, days: list[str], after_table=None) -> DataFrame:
     """Build all ten tables for ``days`` under ``warehouse``.
 
-    Exposures and clicks are matched against customer detail of every log day
-    plus history, as the profile joins require.
+    Exposures and clicks are matched against customer rows of every log day
+    plus history.  Days the warehouse's profile index lacks are indexed from
+    the log once; in a warehouse kept between runs, later runs only index
+    their own days.
     """
     log = inputs.session_log(spark, data_dir)
     history = inputs.customer_history(spark, data_dir)
     return build_days(
         spark, log, history, warehouse, days,
-        profiles=inputs.customers(spark, data_dir), after_table=after_table,
+        profile_source=inputs.customers(spark, data_dir), after_table=after_table,
     )
 
 

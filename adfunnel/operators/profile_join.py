@@ -36,12 +36,14 @@ DEFAULT_HOT_THRESHOLD = 2048
 DEFAULT_MAX_HOT_SESSIONS = 1000
 
 
-def session_counts(df: DataFrame, dims: Sequence[str], name: str) -> DataFrame:
-    """Rows per (non-NULL session, dims), as column ``name``."""
+def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
+    """Rows per (non-NULL session, dims), as column ``name``; with ``weight``,
+    the sum of that column instead (for inputs already collapsed to counts)."""
+    measure = count_rows() if weight is None else F.sum(weight).cast("bigint")
     return (
         df.where(F.col(SESSION).isNotNull())
         .groupBy(SESSION, *dims)
-        .agg(count_rows().alias(name))
+        .agg(measure.alias(name))
     )
 
 
@@ -70,6 +72,7 @@ def profile_pair_counts(
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
     max_hot_sessions: int = DEFAULT_MAX_HOT_SESSIONS,
+    customer_weight: str | None = None,
 ) -> DataFrame:
     """Pairs (event, customer row) with equal non-NULL session, counted per
     ``event_dims + profile_dims``.
@@ -78,9 +81,11 @@ def profile_pair_counts(
     ``customers`` must carry ``release_session`` and ``profile_dims``.  The
     two lists must not share names.  Sessions match exactly (case and white
     space matter).  Events without a matching customer row produce nothing.
+    ``customer_weight`` names a count column when ``customers`` is already
+    collapsed (such as the stored profile index).
     """
     e = session_counts(events, event_dims, "_e")
-    c = session_counts(customers, profile_dims, "_c")
+    c = session_counts(customers, profile_dims, "_c", customer_weight)
     if salt_buckets > 1:
         hot = F.broadcast(hot_sessions(e, "_e", hot_threshold, max_hot_sessions))
         e = (

@@ -59,21 +59,41 @@ def exposure_sources(exposures: DataFrame) -> DataFrame:
     )
 
 
-def exposure_cube(exposures: DataFrame, customers: DataFrame) -> DataFrame:
+# Customer columns the profile-joined marts need, besides session and day.
+PROFILE_INDEX_DIMS = ("age_range", "gender", "area_code", "aid")
+
+
+def profile_index(customers: DataFrame) -> DataFrame:
+    """Customer rows collapsed to counts ``n`` per (session, age band, gender,
+    area, ad, day): everything the profile-joined marts read, at a fraction of
+    the size of customer detail.  Stored partitioned by day, it lets a daily
+    run join against every day's customers without re-reading them."""
+    return (
+        with_age_range(customers)
+        .where(F.col("release_session").isNotNull())
+        .groupBy("release_session", *PROFILE_INDEX_DIMS, DAY)
+        .agg(count_rows().alias("n"))
+    )
+
+
+def exposure_cube(exposures: DataFrame, customers: DataFrame, weight: str | None = None) -> DataFrame:
     """Exposures paired with customer rows of their session, per six dimensions and day.
 
     Source, channel, device and day come from the exposure; age band, gender
     and area from the customer row.  The share divides by the day's exposures
-    before pairing, so a day's shares need not sum to 1.
+    before pairing, so a day's shares need not sum to 1.  With ``weight``,
+    ``customers`` is a profile index whose ``weight`` column counts rows.
     """
     event_dims = ["sources", "channels", "device_type", DAY]
     profile_dims = ["age_range", "gender", "area_code"]
+    prof = customers if weight is not None else with_age_range(customers)
     pairs = profile_pair_counts(
         exposures.select("release_session", *event_dims),
-        with_age_range(customers).select("release_session", *profile_dims),
+        prof.select("release_session", *profile_dims, *([weight] if weight else [])),
         event_dims,
         profile_dims,
         "exposure_count",
+        customer_weight=weight,
     )
     totals = exposures.groupBy(DAY).agg(count_rows().alias("_day_exposures"))
     return pairs.join(totals, DAY, "inner").select(
@@ -91,16 +111,19 @@ def register_users(registrations: DataFrame) -> DataFrame:
     ).select(*REGISTER_USERS_DIMS, "register_count", DAY)
 
 
-def click_cube(clicks: DataFrame, customers: DataFrame) -> DataFrame:
+def click_cube(clicks: DataFrame, customers: DataFrame, weight: str | None = None) -> DataFrame:
     """Clicks paired with customer rows of their session, per source, channel,
-    age band, ad and day.  Clicks without a customer row are not counted."""
+    age band, ad and day.  Clicks without a customer row are not counted.
+    With ``weight``, ``customers`` is a profile index (see ``exposure_cube``)."""
     event_dims = ["sources", "channels", DAY]
     profile_dims = ["age_range", "aid"]
+    prof = customers if weight is not None else with_age_range(customers)
     pairs = profile_pair_counts(
         clicks.select("release_session", *event_dims),
-        with_age_range(customers).select("release_session", *profile_dims),
+        prof.select("release_session", *profile_dims, *([weight] if weight else [])),
         event_dims,
         profile_dims,
         "click_count",
+        customer_weight=weight,
     )
     return pairs.select(*CLICK_CUBE_DIMS, "click_count", DAY)

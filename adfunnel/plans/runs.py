@@ -36,7 +36,20 @@ from adfunnel.plans.mart_schemas import MART_SCHEMAS
 from adfunnel.sources.sinks import day_row_counts, table_exists, write_day_partitions
 from adfunnel.sources.tables import read_table
 
+PROFILE_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("release_session", T.StringType()),
+        T.StructField("age_range", T.StringType()),
+        T.StructField("gender", T.IntegerType()),
+        T.StructField("area_code", T.StringType()),
+        T.StructField("aid", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField(DAY, T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "profile_index": PROFILE_INDEX_SCHEMA,
     "dw_customer": CUSTOMER_SCHEMA,
     "dw_exposure": EVENT_SCHEMA,
     "dw_click": EVENT_SCHEMA,
@@ -104,13 +117,35 @@ class RunJournal:
             self.done.add(step)
 
 
+def _days_of(df: DataFrame) -> set[str]:
+    # One row per day: the list is bounded by the number of days.
+    return {r[0] for r in df.select(DAY).distinct().collect()}
+
+
+def fill_profile_index(
+    spark: SparkSession, path: str, customers: DataFrame, skip_days: Sequence[str] = ()
+) -> list[str]:
+    """Index the days of ``customers`` that the stored profile index lacks.
+
+    Days already indexed (and ``skip_days``) are left alone, so once every
+    day is indexed this reads only the day column of ``customers``.  Returns
+    the days it indexed.
+    """
+    have = _days_of(read_table(spark, path, PROFILE_INDEX_SCHEMA)) if table_exists(spark, path) else set()
+    missing = sorted(_days_of(customers) - have - set(skip_days))
+    if missing:
+        write_day_partitions(marts.profile_index(filter_days(customers, missing)), path, PROFILE_INDEX_SCHEMA,
+                             "overwrite")
+    return missing
+
+
 def build_days(
     spark: SparkSession,
     log: DataFrame,
     history: DataFrame | None,
     warehouse: str,
     days: Sequence[str],
-    profiles: DataFrame | None = None,
+    profile_source: DataFrame | None = None,
     as_of_year: int = DEFAULT_AS_OF_YEAR,
     files_per_day: int | None = None,
     run_key: str | None = None,
@@ -119,20 +154,27 @@ def build_days(
 ) -> DataFrame:
     """Build the four detail tables and six marts under ``warehouse`` for ``days``.
 
-    ``profiles`` is the customer detail that exposures and clicks are matched
-    against; by default the stored ``dw_customer`` table (all its days) plus
-    ``history``.  The four detail tables, then the six marts, are written by
-    up to ``max_parallel_tables`` concurrent Spark jobs.  Detail tables are
+    Exposures and clicks are matched against the stored profile index, which
+    holds customer rows collapsed per (session, profile dimensions, day) for
+    every day.  The run re-indexes its own days from the customer detail it
+    just wrote; any other day of ``profile_source`` (by default the stored
+    ``dw_customer`` table plus ``history``) missing from the index is indexed
+    once.  A daily run therefore reads one day of log and the compact index,
+    never the whole customer history.
+
+    The four detail tables, then the six marts, are written by up to
+    ``max_parallel_tables`` concurrent Spark jobs.  Detail tables are
     rebalanced into files sized by adaptive execution unless
-    ``files_per_day`` sets a hard bound per day.  Returns ``table_name, bdp_day, row_count`` for every table
-    and processed day, read from the written tables.
+    ``files_per_day`` sets a hard bound per day.  Returns ``table_name,
+    bdp_day, row_count`` for every table and processed day, read from the
+    written tables.
     """
     days = sorted(set(days))
     if not days:
         raise ValueError("no days to process")
     key = run_key or f"{days[0]}-{days[-1]}-{len(days)}"
     journal = RunJournal(spark, f"{warehouse}/_run_journal", key)
-    path = {t: f"{warehouse}/{t}" for t in ALL_TABLES}
+    path = {t: f"{warehouse}/{t}" for t in TABLE_SCHEMAS}
     day_log = filter_days(log, days)
 
     def write(table: str, df_factory: Callable[[], DataFrame], spread: bool) -> None:
@@ -165,10 +207,15 @@ def build_days(
     def stored(table: str) -> DataFrame:
         return filter_days(read_table(spark, path[table], TABLE_SCHEMAS[table]), days)
 
-    if profiles is None:
-        profiles = read_table(spark, path["dw_customer"], CUSTOMER_SCHEMA)
+    # Index the processed days from what was just written, then any other day
+    # the joins must see.
+    write("profile_index", lambda: marts.profile_index(stored("dw_customer")), False)
+    if profile_source is None:
+        profile_source = read_table(spark, path["dw_customer"], CUSTOMER_SCHEMA)
         if history is not None:
-            profiles = profiles.unionByName(history.select(*CUSTOMER_SCHEMA.fieldNames()))
+            profile_source = profile_source.unionByName(history.select(*CUSTOMER_SCHEMA.fieldNames()))
+    fill_profile_index(spark, path["profile_index"], profile_source, skip_days=days)
+    index = read_table(spark, path["profile_index"], PROFILE_INDEX_SCHEMA)
 
     # Both customer marts come from one read of the processed days' customers.
     day_customers = stored("dw_customer").persist(StorageLevel.MEMORY_AND_DISK)
@@ -177,9 +224,9 @@ def build_days(
             ("dm_customer_sources", lambda: marts.customer_sources(day_customers), False),
             ("dm_customer_cube", lambda: marts.customer_cube(day_customers), False),
             ("dm_exposure_sources", lambda: marts.exposure_sources(stored("dw_exposure")), False),
-            ("dm_exposure_cube", lambda: marts.exposure_cube(stored("dw_exposure"), profiles), False),
+            ("dm_exposure_cube", lambda: marts.exposure_cube(stored("dw_exposure"), index, "n"), False),
             ("dm_register_users", lambda: marts.register_users(stored("dw_register")), False),
-            ("dm_click_cube", lambda: marts.click_cube(stored("dw_click"), profiles), False),
+            ("dm_click_cube", lambda: marts.click_cube(stored("dw_click"), index, "n"), False),
         ])
     finally:
         day_customers.unpersist()

@@ -72,8 +72,37 @@ def test_completed_run_starts_a_new_generation(spark, tmp_path):
     d = data_dir("odd")
     wh = str(tmp_path / "wh")
     log, hist = inputs.session_log(spark, d), inputs.customer_history(spark, d)
-    build_days(spark, log, hist, wh, ["20260309"], profiles=inputs.customers(spark, d), run_key="k")
+    build_days(spark, log, hist, wh, ["20260309"], profile_source=inputs.customers(spark, d), run_key="k")
     journal = RunJournal(spark, f"{wh}/_run_journal", "k")
     assert journal.gen == 1 and not journal.done
-    again = build_days(spark, log, hist, wh, ["20260309"], profiles=inputs.customers(spark, d), run_key="k")
+    again = build_days(spark, log, hist, wh, ["20260309"], profile_source=inputs.customers(spark, d), run_key="k")
     assert again.where(F.col("row_count") > 0).count() > 0
+
+
+def test_index_path_equals_direct_cubes(spark):
+    from adfunnel.jobs import inputs
+    from adfunnel.plans import detail, marts
+
+    d = data_dir("odd")
+    log, cust = inputs.session_log(spark, d), inputs.customers(spark, d)
+    idx = marts.profile_index(cust)
+    ex, cl = detail.exposure_detail(log), detail.click_detail(log)
+    for direct, indexed in (
+        (marts.exposure_cube(ex, cust), marts.exposure_cube(ex, idx, "n")),
+        (marts.click_cube(cl, cust), marts.click_cube(cl, idx, "n")),
+    ):
+        assert sorted(map(str, direct.collect())) == sorted(map(str, indexed.collect()))
+
+
+def test_second_run_in_a_kept_warehouse_indexes_nothing_new(spark, tmp_path):
+    from adfunnel.jobs import inputs
+    from adfunnel.plans.runs import build_days, fill_profile_index
+
+    d = data_dir("odd")
+    wh = str(tmp_path / "wh")
+    log, hist, cust = inputs.session_log(spark, d), inputs.customer_history(spark, d), inputs.customers(spark, d)
+    build_days(spark, log, hist, wh, ["20260309"], profile_source=cust)
+    assert fill_profile_index(spark, f"{wh}/profile_index", cust) == []
+    got = build_days(spark, log, hist, wh, ["20260310"], profile_source=cust)
+    want = _expected_counts(duck(d), ["20260310"])
+    assert_same_rows(got, want)
