@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,11 +38,10 @@ def session_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every raw log row; write clean rows to the log table and failing
     rows with the first failing check to a quarantine table, which is returned."""
     run = new_run_dir(spark, "validate")
-    checked = validate.with_reason(inputs.session_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_validated(checked, f"{run}/session_log", f"{run}/quarantine")
-    finally:
-        checked.unpersist()
+    # Two scans (clean rows, then the rare failing rows) rather than caching
+    # the whole log between the two writes.
+    checked = validate.with_reason(inputs.session_log(spark, data_dir))
+    write_validated(checked, f"{run}/session_log", f"{run}/quarantine")
     return read_table(spark, f"{run}/quarantine", QUARANTINE_SCHEMA)
 
 
