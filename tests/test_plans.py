@@ -52,6 +52,16 @@ def test_stage_filter_is_pushed_down(spark, code):
     df = detail.customer_detail(log) if code == "01" else detail.exposure_detail(log)
     plan = _plan(df)
     assert f"EqualTo(release_status,{code})" in plan
-    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     # Exposure detail drops the payload, so the scan must not read it.
-    assert ("exts" in read_schema) == (code == "01")
+    assert ("exts" in _scan_columns(df)) == (code == "01")
+
+
+def _scan_columns(df):
+    """Columns the Parquet scans of ``df``'s physical plan read."""
+    cols = set()
+    it = df._jdf.queryExecution().sparkPlan().collectLeaves().iterator()
+    while it.hasNext():
+        leaf = it.next()
+        if leaf.nodeName().startswith("Scan"):
+            cols |= set(leaf.requiredSchema().fieldNames())
+    return cols
