@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adfunnel.functions.idcard import age_from_idcard, gender_from_idcard
 from adfunnel.functions.payload import payload_value, payload_values, is_json_object
