@@ -181,8 +181,9 @@ def build_days(
         if table in journal.done:
             return
         df = df_factory()
+        # Marts are aggregates: cache them for the emptied-days check.
         write_day_partitions(df, path[table], TABLE_SCHEMAS[table], "overwrite",
-                             files_per_day if spread else None, days)
+                             files_per_day if spread else None, days, cache_for_day_check=not spread)
         journal.record(table)
         if after_table is not None:
             after_table(table)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,7 @@ def write_day_partitions(
     mode: str = "overwrite",
     files_per_day: int | None = None,
     days: Sequence[str] | None = None,
+    cache_for_day_check: bool = False,
 ) -> None:
     """Write ``df`` into the day-partitioned Parquet table at ``path``.
 
@@ -99,6 +101,11 @@ def write_day_partitions(
     so a day that became empty does not keep stale rows.  Columns are matched
     to ``schema`` by name.
 
+    Finding the emptied days evaluates the new rows' day column.  For a cheap
+    plan (a filtered scan) that prunes to one column; for an expensive one (an
+    aggregate) set ``cache_for_day_check`` so the rows are cached, spilling to
+    disk, and the check and the write share one evaluation.
+
     File layout: by default rows are rebalanced by day (the ``REBALANCE``
     hint), so adaptive execution writes each day as files of about the
     advisory partition size, as many as the day's volume needs.
@@ -114,25 +121,32 @@ def write_day_partitions(
     else:
         out = out.hint("rebalance", DAY)
     empty_days: list[str] = []
+    cached = None
     if days is not None and mode == "overwrite" and table_exists(spark, path):
         wanted = sorted(set(days))
-        # Only the day column is needed, so the scan prunes to it; the list
-        # holds at most one entry per requested day.
-        present = {
-            r[0]
-            for r in out.select(DAY).where(F.col(DAY).isin(wanted)).distinct().collect()
-        }
         stored = {
             r[0]
             for r in stored_days(spark, path, schema).where(F.col(DAY).isin(wanted)).collect()
         }
-        empty_days = sorted((set(wanted) - present) & stored)
-    (
-        out.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+        if stored:
+            if cache_for_day_check:
+                cached = out = out.persist(StorageLevel.MEMORY_AND_DISK)
+            # The list holds at most one entry per requested day.
+            present = {
+                r[0]
+                for r in out.select(DAY).where(F.col(DAY).isin(wanted)).distinct().collect()
+            }
+            empty_days = sorted((set(wanted) - present) & stored)
+    try:
+        (
+            out.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(path)
+        )
+    finally:
+        if cached is not None:
+            cached.unpersist()
     clear_days(spark, path, schema, empty_days)
 
 

@@ -106,3 +106,26 @@ def test_second_run_in_a_kept_warehouse_indexes_nothing_new(spark, tmp_path):
     got = build_days(spark, log, hist, wh, ["20260310"], profile_source=cust)
     want = _expected_counts(duck(d), ["20260310"])
     assert_same_rows(got, want)
+
+
+def test_rerun_of_same_days_keeps_counts(spark, tmp_path):
+    from adfunnel.jobs import inputs
+    from adfunnel.plans.runs import build_days
+
+    d = data_dir("odd")
+    wh = str(tmp_path / "wh")
+    log, hist, cust = inputs.session_log(spark, d), inputs.customer_history(spark, d), inputs.customers(spark, d)
+    first = sorted(tuple(r) for r in build_days(spark, log, hist, wh, ["20260309", "20260310"], profile_source=cust).collect())
+    # Rerun with the same days (a new run key, so nothing is skipped).
+    again = build_days(spark, log, hist, wh, ["20260309", "20260310"], profile_source=cust, run_key="rerun")
+    assert sorted(tuple(r) for r in again.collect()) == first
+    # A rerun where one day's log is empty clears that day from every table.
+    emptied = build_days(spark, log.where(F.col("bdp_day") != "20260310"), hist, wh, ["20260309", "20260310"],
+                         profile_source=cust, run_key="emptied")
+    got = {(r.table_name, r.bdp_day): r.row_count for r in emptied.collect()}
+    assert all(n == 0 for (t, dd), n in got.items() if dd == "20260310")
+    # Tables that do not join customer rows of other days keep 20260309 as it was.
+    joined = {"dm_exposure_cube", "dm_click_cube"}
+    for t, dd, n in first:
+        if dd == "20260309" and t not in joined:
+            assert got[(t, dd)] == n, t
