@@ -36,8 +36,7 @@ def funnel_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profile-joined exposures and clicks per age band, with click-through."""
-    log = _log(spark, data_dir)
-    return reports.ctr_by_age_band(detail.exposure_detail(log), detail.click_detail(log), inputs.customers(spark, data_dir))
+    return reports.ctr_by_age_band(_log(spark, data_dir), inputs.customers(spark, data_dir))
 
 
 def top_ads_by_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:

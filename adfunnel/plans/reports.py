@@ -99,17 +99,25 @@ def funnel_path_counts(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- profile joins
 
-def ctr_by_age_band(exposures: DataFrame, clicks: DataFrame, customers: DataFrame) -> DataFrame:
-    """Profile-joined exposures and clicks per day and age band, with click-through."""
+def ctr_by_age_band(log: DataFrame, customers: DataFrame) -> DataFrame:
+    """Profile-joined exposures and clicks per day and age band, with click-through.
+
+    Exposure and click rows come from one scan of the log and are paired with
+    customers in one join (the stage code is an event dimension), so customer
+    detail is collapsed once.
+    """
     prof = customers.withColumn("age_range", age_band("age")).select(SESSION, "age_range")
-    e = profile_pair_counts(exposures.select(SESSION, DAY), prof, [DAY], ["age_range"], "exposure_pairs")
-    k = profile_pair_counts(clicks.select(SESSION, DAY), prof, [DAY], ["age_range"], "click_pairs")
-    j = e.join(k, [DAY, "age_range"], "full")
-    return j.select(
-        DAY, "age_range",
-        F.coalesce("exposure_pairs", F.lit(0)).cast("bigint").alias("exposure_pairs"),
-        F.coalesce("click_pairs", F.lit(0)).cast("bigint").alias("click_pairs"),
-    ).withColumn(
+    events = log.where(F.col(STATUS).isin(STAGE_EXPOSURE, STAGE_CLICK)).select(
+        SESSION, DAY, F.col(STATUS).alias("_kind")
+    )
+    pairs = profile_pair_counts(events, prof, [DAY, "_kind"], ["age_range"], "_pairs")
+    g = pairs.groupBy(DAY, "age_range").agg(
+        F.sum(F.when(F.col("_kind") == STAGE_EXPOSURE, F.col("_pairs")).otherwise(0)).cast("bigint").alias(
+            "exposure_pairs"
+        ),
+        F.sum(F.when(F.col("_kind") == STAGE_CLICK, F.col("_pairs")).otherwise(0)).cast("bigint").alias("click_pairs"),
+    )
+    return g.withColumn(
         "ctr", F.try_divide(F.col("click_pairs").cast("double"), F.col("exposure_pairs").cast("double"))
     )
 
@@ -137,15 +145,20 @@ def creative_clicks_daily(clicks: DataFrame, customers: DataFrame) -> DataFrame:
 def join_fanout_profile(exposures: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day: exposures matching no, one or several customer rows, and the pairs.
 
-    Exposures are collapsed to counts per (session, day) and customer rows to
-    counts per (session, day) before joining, so no raw rows are paired.
+    Exposures are collapsed to counts per (session, day).  Customer rows are
+    collapsed per (session, day) and then per session into the total and a
+    small map from day to count (one entry per day the session has customer
+    rows), so a single join on the session gives each exposure group its
+    matches and its same-day matches.  No raw rows are paired.
     """
     e = exposures.groupBy(SESSION, DAY).agg(count_rows().alias("_e"))
-    c_day = customers.where(F.col(SESSION).isNotNull()).groupBy(SESSION, DAY).agg(count_rows().alias("_same"))
-    c_all = c_day.groupBy(SESSION).agg(F.sum("_same").alias("_m"))
-    j = e.join(c_all, SESSION, "left").join(c_day, [SESSION, DAY], "left")
+    c_day = customers.where(F.col(SESSION).isNotNull()).groupBy(SESSION, DAY).agg(count_rows().alias("_n"))
+    c = c_day.groupBy(SESSION).agg(
+        F.sum("_n").alias("_m"), F.map_from_entries(F.collect_list(F.struct(DAY, "_n"))).alias("_by_day")
+    )
+    j = e.join(c, SESSION, "left")
     m = F.coalesce(F.col("_m"), F.lit(0))
-    same = F.coalesce(F.col("_same"), F.lit(0))
+    same = F.coalesce(F.try_element_at(F.col("_by_day"), F.col(DAY)), F.lit(0))
     return j.groupBy(DAY).agg(
         F.sum("_e").cast("bigint").alias("exposures"),
         F.sum(F.when(m == 0, F.col("_e")).otherwise(0)).cast("bigint").alias("no_match"),
