@@ -135,6 +135,11 @@ def channel_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_rolling_7day(_log(spark, data_dir))
 
 
+def device_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per device: runs of log rows at most thirty minutes apart in event time."""
+    return reports.device_visits(_log(spark, data_dir))
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the source and channel of its session's latest earlier exposure."""
     return attribution.last_touch_attribution(_log(spark, data_dir))
@@ -386,6 +391,16 @@ SELECT release_session, ct, bdp_day, sources AS exp_sources, channels AS exp_cha
 FROM m WHERE r = 1
 """
 
+DEVICE_VISITS_SQL = """
+WITH r AS (SELECT device_num, ct, release_session FROM session_log WHERE device_num IS NOT NULL AND ct IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ct) OVER w IS NULL OR ct - lag(ct) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY device_num ORDER BY ct)),
+v AS (SELECT *, sum(s) OVER (PARTITION BY device_num ORDER BY ct ROWS UNBOUNDED PRECEDING) AS vid FROM g)
+SELECT device_num, min(ct) AS visit_start, max(ct) AS visit_end, count(*) AS row_count,
+       count(DISTINCT release_session) AS session_count
+FROM v GROUP BY device_num, vid
+"""
+
 APPROX_TOP_CHANNELS_SQL = """
 SELECT bdp_day, CAST(rank AS INTEGER) AS rank, channels, count_estimate FROM (
   SELECT bdp_day, channels, count(*) AS count_estimate,

@@ -108,12 +108,4 @@ def stream_device_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.stream_device_visits(spark, *_run(spark, data_dir, "device_visits"))
 
 
-STREAM_DEVICE_VISITS_SQL = """
-WITH r AS (SELECT device_num, ct, release_session FROM session_log WHERE device_num IS NOT NULL AND ct IS NOT NULL),
-g AS (SELECT *, CASE WHEN lag(ct) OVER w IS NULL OR ct - lag(ct) OVER w > 1800000 THEN 1 ELSE 0 END AS s
-      FROM r WINDOW w AS (PARTITION BY device_num ORDER BY ct)),
-v AS (SELECT *, sum(s) OVER (PARTITION BY device_num ORDER BY ct ROWS UNBOUNDED PRECEDING) AS vid FROM g)
-SELECT device_num, min(ct) AS visit_start, max(ct) AS visit_end, count(*) AS row_count,
-       count(DISTINCT release_session) AS session_count
-FROM v GROUP BY device_num, vid
-"""
+STREAM_DEVICE_VISITS_SQL = reports.DEVICE_VISITS_SQL

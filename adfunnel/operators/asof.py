@@ -57,8 +57,11 @@ def asof_latest(
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time, "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = both.withColumn("_local", F.last("_ref", ignorenulls=True).over(in_bucket)).where(F.col("_kind") == 1)
-    summary = both.groupBy(key, "_bucket").agg(F.max("_ref").alias("_latest"))
+    windowed = both.withColumn("_local", F.last("_ref", ignorenulls=True).over(in_bucket))
+    local = windowed.where(F.col("_kind") == 1)
+    # The summary is taken from the windowed rows, which are already
+    # partitioned by (key, bucket), so both branches share one shuffle.
+    summary = windowed.groupBy(key, "_bucket").agg(F.max("_ref").alias("_latest"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn("_carry", F.last("_latest", ignorenulls=True).over(earlier)).select(
         key, "_bucket", "_carry"

@@ -31,6 +31,7 @@ CASES = [
     (r.daily_volume_anomalies, r.DAILY_VOLUME_ANOMALIES_SQL),
     (r.channel_rolling_7day, r.CHANNEL_ROLLING_SQL),
     (r.last_touch_attribution, r.LAST_TOUCH_SQL),
+    (r.device_visits, r.DEVICE_VISITS_SQL),
     (r.approx_top_channels_daily, r.APPROX_TOP_CHANNELS_SQL),
 ]
 
