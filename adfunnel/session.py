@@ -23,6 +23,13 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     # Day-partitioned writes replace only the days they write.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (deduplication keys, running aggregates) kept in RocksDB
+    # on local disk with checkpointed changes, instead of executor heap.  Only
+    # takes effect for streaming queries started with a new checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Files of about this size per written partition when rebalancing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
