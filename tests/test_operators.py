@@ -62,3 +62,16 @@ def test_device_visits_match_reference(spark):
     for scale in ("sf0.01", "odd"):
         d = data_dir(scale)
         assert_same_rows(device_visits(inputs.session_log(spark, d)), duck(d).sql(STREAM_DEVICE_VISITS_SQL).df())
+
+
+def test_salted_profile_join_equals_unsalted_on_log(spark):
+    from adfunnel.operators.profile_join import profile_pair_counts
+    from adfunnel.plans import detail, marts
+
+    d = data_dir("sf0.01")
+    ex = detail.exposure_detail(inputs.session_log(spark, d)).select("release_session", "sources", "bdp_day")
+    prof = marts.with_age_range(inputs.customers(spark, d)).select("release_session", "age_range", "area_code")
+    args = (ex, prof, ["sources", "bdp_day"], ["age_range", "area_code"], "n")
+    plain = profile_pair_counts(*args, salt_buckets=1)
+    salted = profile_pair_counts(*args, salt_buckets=8, hot_threshold=5)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
