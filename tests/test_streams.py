@@ -84,3 +84,12 @@ def test_watermarked_hourly_counts_never_exceed_full_counts(spark):
     assert closed
     for start, n in closed.items():
         assert 0 < n <= full[start]
+
+
+def test_row_fingerprint_separates_nulls_and_empties(spark):
+    # Made-up rows that differ only by NULL, empty text or column position.
+    rows = [("x", None), (None, "x"), ("", None), (None, ""), (None, None), ("x", None)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    fps = [r[0] for r in df.select(s.row_fingerprint(["a", "b"])).collect()]
+    assert len(set(fps[:5])) == 5
+    assert fps[0] == fps[5]
