@@ -140,6 +140,16 @@ def device_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.device_visits(_log(spark, data_dir))
 
 
+def device_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, devices with a visit and their rows per day of visit start."""
+    return reports.device_visits_daily(_log(spark, data_dir))
+
+
+def session_depth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per first log day and deepest funnel step reached."""
+    return reports.session_depth_by_day(_log(spark, data_dir), inputs.stage_codes(spark, data_dir))
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the source and channel of its session's latest earlier exposure."""
     return attribution.last_touch_attribution(_log(spark, data_dir))
@@ -401,6 +411,16 @@ SELECT device_num, min(ct) AS visit_start, max(ct) AS visit_end, count(*) AS row
 FROM v GROUP BY device_num, vid
 """
 
+DEVICE_VISITS_DAILY_SQL = f"""
+SELECT strftime(CAST(to_timestamp((visit_start + 28800000) // 1000) AS DATE), '%Y%m%d') AS visit_day,
+       count(*) AS visits, count(DISTINCT device_num) AS devices, sum(row_count) AS rows
+FROM ({DEVICE_VISITS_SQL}) GROUP BY ALL
+"""
+
+SESSION_DEPTH_BY_DAY_SQL = f"""
+SELECT first_day, deepest_step, count(*) AS sessions FROM ({SESSION_FUNNEL_DEPTH_SQL}) GROUP BY ALL
+"""
+
 APPROX_TOP_CHANNELS_SQL = """
 SELECT bdp_day, CAST(rank AS INTEGER) AS rank, channels, count_estimate FROM (
   SELECT bdp_day, channels, count(*) AS count_estimate,

@@ -390,3 +390,21 @@ def device_visits(log: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """Visits per device: runs of rows whose consecutive event times differ by at
     most ``gap_ms``; start, end, rows and distinct sessions of each visit."""
     return visits_of(device_visit_rows(log), gap_ms)
+
+
+def device_visits_daily(log: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Per calendar day (UTC+8) of a visit's start: visits, devices with a
+    visit, and the log rows those visits hold."""
+    v = device_visits(log, gap_ms)
+    return v.groupBy(date_to_day(event_date("visit_start")).alias("visit_day")).agg(
+        count_rows().alias("visits"),
+        count_distinct_non_null("device_num").alias("devices"),
+        F.sum("row_count").cast("bigint").alias("rows"),
+    )
+
+
+def session_depth_by_day(log: DataFrame, stage_codes: DataFrame) -> DataFrame:
+    """Sessions per first log day and deepest funnel step reached, to chart
+    where each day's sessions leave the funnel."""
+    depth = session_funnel_depth(log, stage_codes)
+    return depth.groupBy("first_day", "deepest_step").agg(count_rows().alias("sessions"))

@@ -32,6 +32,8 @@ CASES = [
     (r.channel_rolling_7day, r.CHANNEL_ROLLING_SQL),
     (r.last_touch_attribution, r.LAST_TOUCH_SQL),
     (r.device_visits, r.DEVICE_VISITS_SQL),
+    (r.device_visits_daily, r.DEVICE_VISITS_DAILY_SQL),
+    (r.session_depth_by_day, r.SESSION_DEPTH_BY_DAY_SQL),
     (r.approx_top_channels_daily, r.APPROX_TOP_CHANNELS_SQL),
 ]
 
