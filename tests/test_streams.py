@@ -15,11 +15,9 @@ from tests.helpers import assert_same_rows, data_dir, duck
 SCALE = "sf0.01"
 
 
-@pytest.fixture(scope="module")
-def split_log(spark, tmp_path_factory):
-    """The log shuffled into two groups of files, for two runs of each stream."""
-    d = data_dir(SCALE)
-    root = tmp_path_factory.mktemp("split")
+def _split(spark, tmp_path_factory, scale):
+    d = data_dir(scale)
+    root = tmp_path_factory.mktemp(f"split-{scale}")
     log = inputs.session_log(spark, d).withColumn("_r", F.rand(17))
     first = log.where(F.col("_r") < 0.5).drop("_r").repartition(3)
     second = log.where(F.col("_r") >= 0.5).drop("_r").repartition(3)
@@ -29,6 +27,18 @@ def split_log(spark, tmp_path_factory):
     return d, [p1, p2], str(root)
 
 
+@pytest.fixture(scope="module")
+def split_log(spark, tmp_path_factory):
+    """The log shuffled into two groups of files, for two runs of each stream."""
+    return _split(spark, tmp_path_factory, SCALE)
+
+
+@pytest.fixture(scope="module")
+def split_odd(spark, tmp_path_factory):
+    """The small copy with NULLs and repeated rows, split the same way."""
+    return _split(spark, tmp_path_factory, "odd")
+
+
 def _two_runs(spark, split_log, tmp_path, run):
     """Run the stream over the first files, add the rest, run again (resume)."""
     d, parts, _ = split_log
@@ -93,3 +103,12 @@ def test_row_fingerprint_separates_nulls_and_empties(spark):
     fps = [r[0] for r in df.select(s.row_fingerprint(["a", "b"])).collect()]
     assert len(set(fps[:5])) == 5
     assert fps[0] == fps[5]
+
+
+@pytest.mark.parametrize("name", ["dedup", "quarantine", "customer_sources", "exposure_cube", "session_state",
+                                  "device_visits"])
+def test_stream_final_state_on_odd_rows(spark, split_odd, tmp_path, name):
+    make, sql = CASES[name]
+    d = split_odd[0]
+    got = _two_runs(spark, split_odd, tmp_path, make(spark, d))
+    assert_same_rows(got, duck(d).sql(sql).df())
