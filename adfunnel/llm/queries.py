@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.llm.article import extract_articles
 from adfunnel.llm.decontaminate import find_leaks
+from adfunnel.llm.decision_list import apply_rules, learn_rules, with_statistics
 from adfunnel.llm.grammar import read_token_files, write_token_files
 from adfunnel.llm.packing import pack_texts
 from adfunnel.llm.sharding import place
+from adfunnel.llm.site_quality import judge, learn
 from adfunnel.llm.storage import table
+from adfunnel.llm.warc import read_bundles, write_bundles
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
 
@@ -42,3 +46,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the training shard it belongs to."""
     return place(table(spark, data_dir, "documents"), "doc_id", SHARDS)
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in seekable bundles, read the bundles back and list their records."""
+    records = read_bundles(write_bundles(table(spark, data_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with its length."""
+    return extract_articles(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document judged by its text, its source and its source's part in its language."""
+    docs = table(spark, data_dir, "documents")
+    return judge(docs, learn(docs, table(spark, data_dir, "labels")), ["source", "lang"])
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every document and the verdict of rules learned from the labelled ones."""
+    statistics = with_statistics(table(spark, data_dir, "documents"))
+    judged = apply_rules(statistics, learn_rules(statistics, table(spark, data_dir, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )

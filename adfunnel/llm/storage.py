@@ -38,7 +38,7 @@ def open_output(uri: str):
     """A new binary file in the shared folder (local, HDFS or an object store)."""
     files, path = _file_system(uri)
     files.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return files.open_output_stream(path)
+    return files.open_output_stream(path, compression=None)
 
 
 def open_input(uri: str):

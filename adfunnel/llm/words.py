@@ -29,21 +29,17 @@ BASE_INVERSE = pow(BASE, -1, 2**64)
 PIECE_BYTES = 4 << 20
 
 
-class _Powers:
-    """Powers of ``BASE`` and of its inverse modulo 2**64, grown on demand."""
+_POWERS = [np.ones(1, dtype=np.uint64)] * 2
 
-    up = down = np.ones(1, dtype=np.uint64)
 
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            made = []
-            for factor in (BASE, BASE_INVERSE):
-                row = np.full(n, factor, dtype=np.uint64)
-                row[0] = 1
-                made.append(np.cumprod(row, dtype=np.uint64))
-            cls.up, cls.down = made
-        return cls.up, cls.down
+def powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of ``BASE`` and of its inverse modulo 2**64."""
+    if len(_POWERS[0]) < n:
+        for k, factor in enumerate((BASE, BASE_INVERSE)):
+            row = np.full(n, factor, dtype=np.uint64)
+            row[0] = 1
+            _POWERS[k] = np.cumprod(row, dtype=np.uint64)
+    return _POWERS
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -74,9 +70,9 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES
             first = last
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SEPARATORS) -> np.ndarray:
     """Byte positions where words start; a row's end also ends its last word."""
-    inside = ~SEPARATORS[data]
+    inside = ~separators[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     rows = bounds[:-1][bounds[:-1] < len(data)]
@@ -91,7 +87,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = np.searchsorted(starts, bounds)
     if not len(starts):
         return np.empty(0, dtype=np.uint64), rows
-    up, down = _Powers.upto(len(data))
+    up, down = powers(len(data))
     sums = np.add.reduceat(BYTE_VALUES[LOWER[data]] * up[: len(data)], starts)
     return mix(sums * down[starts]), rows
 
