@@ -13,6 +13,7 @@ from adfunnel.llm.decision_list import apply_rules, learn_rules, with_statistics
 from adfunnel.llm.grammar import read_token_files, write_token_files
 from adfunnel.llm.packing import pack_texts
 from adfunnel.llm.sharding import place
+from adfunnel.llm.passages import drop_repeated_passages
 from adfunnel.llm.site_quality import judge, learn
 from adfunnel.llm.storage import table
 from adfunnel.llm.warc import read_bundles, write_bundles
@@ -72,3 +73,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return drop_repeated_passages(table(spark, data_dir, "documents"))

@@ -80,16 +80,19 @@ def word_starts(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = S
     return np.flatnonzero(starts)
 
 
+def hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of the word at each start."""
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64)
+    up, down = powers(len(data))
+    return mix(np.add.reduceat(BYTE_VALUES[data] * up[: len(data)], starts) * down[starts])
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit fingerprint per word, A-Z in lower case, and each row's first word, plus the end."""
+    """A fingerprint per word, A-Z in lower case, and each row's first word, plus the end."""
     data, bounds = text_bytes(column)
     starts = word_starts(data, bounds)
-    rows = np.searchsorted(starts, bounds)
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64), rows
-    up, down = powers(len(data))
-    sums = np.add.reduceat(BYTE_VALUES[LOWER[data]] * up[: len(data)], starts)
-    return mix(sums * down[starts]), rows
+    return hash_words(LOWER[data], starts), np.searchsorted(starts, bounds)
 
 
 def shingle_hashes(column: pa.Array, size: int, short: bool) -> tuple[np.ndarray, np.ndarray]:
