@@ -14,6 +14,7 @@ from adfunnel.llm.grammar import read_token_files, write_token_files
 from adfunnel.llm.packing import pack_texts
 from adfunnel.llm.sharding import place
 from adfunnel.llm.passages import drop_repeated_passages
+from adfunnel.llm.similar_sets import similar_groups
 from adfunnel.llm.site_quality import judge, learn
 from adfunnel.llm.storage import table
 from adfunnel.llm.warc import read_bundles, write_bundles
@@ -78,3 +79,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that earlier documents have."""
     return drop_repeated_passages(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents grouped by links between texts that share at least 85% of their four-word shingles."""
+    return similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
