@@ -177,7 +177,7 @@ def _bin(statistic: str, cuts: list[float]) -> Column:
     return F.size(F.filter(F.lit([float(c) for c in cuts]), lambda c: c < F.col(statistic))) if cuts else F.lit(0)
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, least_bad: int = 3, precision: float = 0.9) -> list[Rule]:
+def learn_rules(docs: DataFrame, labels: DataFrame, least_bad: int = 3, precision: float = 0.9) -> list[Rule]:
     """Learn rules from texts whose ``quality`` in ``labels`` is 0 (bad) or 1.
 
     A rule must cover ``least_bad`` bad texts and be right for ``precision`` of
@@ -185,7 +185,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, least_bad: int = 3, pr
     """
     chosen = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 0).alias("bad"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS)
-    known = statistics.join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", *STATISTICS).persist()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
+    known = with_statistics(sample).join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", *STATISTICS).persist()
     levels = [k / CUTS for k in range(1, CUTS)] + [0.98, 0.99, 0.995]
     cuts = known.agg(*(F.percentile_approx(s, levels, 10_000).alias(s) for s in STATISTICS)).first()
     cuts = [sorted(set(cuts[s] or [])) for s in STATISTICS]

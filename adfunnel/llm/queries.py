@@ -69,8 +69,8 @@ def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every document and the verdict of rules learned from the labelled ones."""
-    statistics = with_statistics(table(spark, data_dir, "documents"))
-    judged = apply_rules(statistics, learn_rules(statistics, table(spark, data_dir, "labels")))
+    docs = table(spark, data_dir, "documents")
+    judged = apply_rules(with_statistics(docs), learn_rules(docs, table(spark, data_dir, "labels")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
