@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from adfunnel.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -51,15 +49,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
     ).distinct().checkpoint()
     prev_sig = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         # Signature of the edge set: its size and an order-free hash sum.
         sig = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if sig == prev_sig:
             break
         prev_sig = sig
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every non-root node u has exactly the edge (u, root).
     parent = _both_directions(e).groupBy("u").agg(F.min("v").alias("m"))
     return nodes.join(parent, nodes["node"] == parent["u"], "left").select(

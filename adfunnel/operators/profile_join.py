@@ -8,15 +8,11 @@ single task.  Instead both sides are first collapsed to counts per
 joined on the session, and each output group sums the products of the two
 counts.  The result equals counting the raw pairs.
 
-After collapsing, a hot session is bounded by its number of distinct
-dimension combinations, not by its rows.  When the join is shuffled, Spark's
-adaptive skew-join handling splits an oversized session partition into
-several tasks.  Explicit salting is available too (``salt_buckets > 1``):
-the event rows of hot sessions are spread over ``salt_buckets`` buckets by a
-hash of the event dimensions and their customer rows are replicated once per
-bucket.  The hot-session list is the ``max_hot_sessions`` largest sessions
-above ``hot_threshold`` collapsed rows, so the broadcast list has a fixed
-size bound; every other session joins unsalted and exactly.
+A session can still have thousands of distinct dimension combinations on both
+sides, and their product lands where the session does.  Each session is
+therefore split by the size of its product: its event counts are spread over
+as many parts as it needs by a hash of their dimensions, and its customer
+counts are repeated once per part.
 """
 
 from __future__ import annotations
@@ -29,11 +25,8 @@ from pyspark.sql import functions as F
 from adfunnel.model import SESSION
 from adfunnel.operators.metrics import count_rows
 
-# Explicit salting is off by default; adaptive skew-join splitting covers
-# shuffled joins, and broadcast joins have no skewed partition.
-DEFAULT_SALT_BUCKETS = 1
-DEFAULT_HOT_THRESHOLD = 2048
-DEFAULT_MAX_HOT_SESSIONS = 1000
+# Joined rows that one part of a session makes, about.
+PART_ROWS = 50_000
 
 
 def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
@@ -47,16 +40,15 @@ def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str |
     )
 
 
-def hot_sessions(counts: DataFrame, threshold: int, limit: int) -> DataFrame:
-    """At most ``limit`` sessions with more than ``threshold`` rows in ``counts``."""
-    return (
-        counts.groupBy(SESSION)
-        .agg(count_rows().alias("_rows"))
-        .where(F.col("_rows") > threshold)
-        .orderBy(F.col("_rows").desc(), F.col(SESSION))
-        .limit(limit)
-        .select(SESSION, F.lit(True).alias("_hot"))
-    )
+def pair_up(e: DataFrame, c: DataFrame, event_dims: Sequence[str], part_rows: int = PART_ROWS) -> DataFrame:
+    """Join event counts ``e`` and customer counts ``c`` on the session, in parts of about ``part_rows`` rows."""
+    products = e.groupBy(SESSION).agg(count_rows().alias("_ne")).join(c.groupBy(SESSION).agg(count_rows().alias("_nc")), SESSION)
+    parts = F.ceil(F.col("_ne") * F.col("_nc") / F.lit(part_rows)).cast("int")
+    split = products.select(SESSION, parts.alias("_parts")).where(F.col("_parts") > 1)
+    n = F.coalesce("_parts", F.lit(1))
+    e = e.join(split, SESSION, "left").withColumn("_part", F.pmod(F.xxhash64(SESSION, *event_dims), n).cast("int"))
+    c = c.join(split, SESSION, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1)))
+    return e.drop("_parts").join(c.drop("_parts"), [SESSION, "_part"])
 
 
 def profile_pair_counts(
@@ -65,10 +57,8 @@ def profile_pair_counts(
     event_dims: Sequence[str],
     profile_dims: Sequence[str],
     name: str,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-    max_hot_sessions: int = DEFAULT_MAX_HOT_SESSIONS,
     customer_weight: str | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Pairs (event, customer row) with equal non-NULL session, counted per
     ``event_dims + profile_dims``.
@@ -82,35 +72,7 @@ def profile_pair_counts(
     """
     e = session_counts(events, event_dims, "_e")
     c = session_counts(customers, profile_dims, "_c", customer_weight)
-    if salt_buckets > 1:
-        hot = F.broadcast(hot_sessions(e, hot_threshold, max_hot_sessions))
-        e = (
-            e.join(hot, SESSION, "left")
-            .withColumn(
-                "_salt",
-                F.when(
-                    F.col("_hot"),
-                    F.pmod(F.xxhash64(*[F.col(d) for d in event_dims]), F.lit(salt_buckets)),
-                ).otherwise(F.lit(0)),
-            )
-            .drop("_hot")
-        )
-        c = (
-            c.join(hot, SESSION, "left")
-            .withColumn(
-                "_salt",
-                F.explode(
-                    F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                        F.array(F.lit(0))
-                    )
-                ),
-            )
-            .drop("_hot")
-        )
-        keys = [SESSION, "_salt"]
-    else:
-        keys = [SESSION]
-    pairs = e.join(c, keys, "inner")
+    pairs = pair_up(e, c, event_dims, part_rows)
     return pairs.groupBy(*event_dims, *profile_dims).agg(
         F.sum(F.col("_e") * F.col("_c")).cast("bigint").alias(name)
     )

@@ -48,14 +48,14 @@ def test_golden_marts(log):
         ("A", "x", "2", "a1", 1), ("B", "y", "3", "a2", 2)], key=str)
 
 
-def test_golden_cube_with_salting_forced(log):
+def test_golden_cube_with_split_sessions(log):
     from adfunnel.operators.profile_join import profile_pair_counts
 
     cust = marts.with_age_range(detail.customer_detail(log, None, 2019))
     ex = detail.exposure_detail(log, [D])
     dims = ["sources", "channels", "device_type", "bdp_day"]
     plain = profile_pair_counts(ex.select("release_session", *dims), cust.select("release_session", "age_range"),
-                                dims, ["age_range"], "n", salt_buckets=1)
+                                dims, ["age_range"], "n")
     salted = profile_pair_counts(ex.select("release_session", *dims), cust.select("release_session", "age_range"),
-                                 dims, ["age_range"], "n", salt_buckets=4, hot_threshold=0)
+                                 dims, ["age_range"], "n", part_rows=1)
     assert sorted(map(str, plain.collect())) == sorted(map(str, salted.collect()))

@@ -64,7 +64,7 @@ def test_device_visits_match_reference(spark):
         assert_same_rows(device_visits(inputs.session_log(spark, d)), duck(d).sql(STREAM_DEVICE_VISITS_SQL).df())
 
 
-def test_salted_profile_join_equals_unsalted_on_log(spark):
+def test_split_sessions_give_the_same_pairs(spark):
     from adfunnel.operators.profile_join import profile_pair_counts
     from adfunnel.plans import detail, marts
 
@@ -72,6 +72,6 @@ def test_salted_profile_join_equals_unsalted_on_log(spark):
     ex = detail.exposure_detail(inputs.session_log(spark, d)).select("release_session", "sources", "bdp_day")
     prof = marts.with_age_range(inputs.customers(spark, d)).select("release_session", "age_range", "area_code")
     args = (ex, prof, ["sources", "bdp_day"], ["age_range", "area_code"], "n")
-    plain = profile_pair_counts(*args, salt_buckets=1)
-    salted = profile_pair_counts(*args, salt_buckets=8, hot_threshold=5)
+    plain = profile_pair_counts(*args, part_rows=10**12)
+    salted = profile_pair_counts(*args, part_rows=5)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
