@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from adfunnel.model import AGE_BANDS, NO_AGE_BAND
 
 # Text accepted as an age: an optional sign and digits, nothing else.
-INTEGER_TEXT_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _band_of_int(age: Column) -> Column:
@@ -35,7 +35,7 @@ def age_band(age: Column | str, text_input: bool = False) -> Column:
 
 def age_band_sql(arg: str) -> str:
     """The banding as a SQL ``CASE`` over a string argument ``arg``."""
-    as_int = f"CASE WHEN {arg} RLIKE '{INTEGER_TEXT_PATTERN}' THEN try_cast({arg} AS BIGINT) END"
+    as_int = f"CASE WHEN {arg} RLIKE r'{INTEGER_TEXT_PATTERN}' THEN try_cast({arg} AS BIGINT) END"
     whens = " ".join(
         f"WHEN ({as_int}) BETWEEN {lo} AND {hi} THEN '{code}'" for code, lo, hi in AGE_BANDS
     )

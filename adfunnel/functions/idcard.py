@@ -54,7 +54,7 @@ def idcard_form(idcard: Column | str) -> Column:
         F.when(c.isNull(), F.lit("null"))
         .when(c == UNKNOWN_IDCARD, F.lit("unknown"))
         .when(c == "", F.lit("empty"))
-        .when(c.rlike("^[0-9]{17}[0-9Xx]$"), F.lit("18"))
-        .when(c.rlike("^[0-9]{15}$"), F.lit("15"))
+        .when(c.rlike("^[0-9]{17}[0-9Xx]\\z"), F.lit("18"))
+        .when(c.rlike("^[0-9]{15}\\z"), F.lit("15"))
         .otherwise(F.lit("other"))
     )

@@ -1,32 +1,25 @@
 """JSON payload (``exts``) handling.
 
 A payload value is the top-level key of ``exts``: a string as is, a number as
-its JSON text, a nested value as its JSON text.  It is NULL when ``exts`` is
-NULL, empty or not exactly one complete JSON object, or when the key is absent
-or null.  A repeated key yields its first value.
-
-Spark's JSON readers are lenient: they stop after the first value (so
-``{"a":1} junk`` parses) and accept single-quoted strings.  Strict validity is
-therefore checked with three built-in expressions, all JVM-side:
-
-1. ``json_array_length('[' || exts || ']') = 1``: wrapped in brackets the text
-   parses as an array of exactly one element, so it is one complete JSON
-   value with nothing but white space around it.
-2. The text starts (after white space) with ``{``, so that value is an object.
-3. No single quote remains once double-quoted strings are removed, so no
-   single-quoted name or value was accepted.  The regular expression only
-   runs on the rare rows that contain a single quote at all.
-
-Values are read from one parse of the payload into a string map
-(``from_json``).  The map keeps repeated keys in document order and a map
-lookup returns the first match, which gives first-value-wins.
+its text in the payload, a nested value as its JSON text.  It is NULL when
+``exts`` is NULL, empty or not exactly one complete JSON object, or when the
+key is absent or null.  A repeated key yields its first value.
+
+Everything comes from one parse, as built-in expressions:
+
+1. Numbers after a key are put in quotes, so Spark keeps their digits instead
+   of rendering their value.  Those inside nested values then read as strings.
+2. The payload is parsed as the only member of an outer object.  Text after the
+   payload breaks that object, so junk is not accepted.
+3. Spark also accepts single-quoted strings.  They are found by removing the
+   double-quoted ones, only on the rare rows with a single quote at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A complete double-quoted JSON string, written with possessive quantifiers so
@@ -34,50 +27,36 @@ from pyspark.sql import functions as F
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+# A number that is the value of a key; the first group is all before it.
+_NUMBER = r'\G((?:[^"]++|' + _JSON_STRING + r")*?" + _JSON_STRING + r"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(exts: Column | str) -> Column:
-    """True when ``exts`` is exactly one complete, valid JSON object.
+def payload_map(exts: Column | str) -> Column:
+    """The payload's top-level keys and values in order, or NULL unless it is one valid JSON object.
 
-    NULL input gives false; white space around the object is allowed.
+    To read several keys, make this a column of its own first, so that the
+    payload is parsed once.
     """
     e = _col(exts)
-    no_single_quotes = F.when(F.instr(e, "'") == 0, F.lit(True)).otherwise(
-        F.instr(F.regexp_replace(e, _JSON_STRING, ""), "'") == 0
-    )
-    return F.coalesce(
-        e.isNotNull()
-        & e.rlike(r"^\s*\{")
-        & (F.json_array_length(F.concat(F.lit("["), e, F.lit("]"))) == 1)
-        & no_single_quotes,
-        F.lit(False),
-    )
-
+    plain = (F.instr(e, "'") == 0) | (F.instr(F.regexp_replace(e, _JSON_STRING, ""), "'") == 0)
+    whole = e.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), e, F.lit("]"))) == 1) & plain
+    outer = F.concat(F.lit('{"v":'), F.regexp_replace(e, _NUMBER, '$1"$2"'), F.lit("}"))
+    return F.when(whole, F.from_json(outer, "v map<string,string>")["v"])
 
-def payload_map(exts: Column | str) -> Column:
-    """The payload's top-level keys and values as a string map (repeats kept)."""
-    return F.from_json(_col(exts), "map<string,string>")
-
-
-def payload_value(exts: Column | str, key: str, valid: Column | None = None, parsed: Column | None = None) -> Column:
-    """The value of top-level ``key`` in ``exts`` as a string (see module doc)."""
-    e = _col(exts)
-    ok = is_json_object(e) if valid is None else valid
-    m = payload_map(e) if parsed is None else parsed
-    return F.when(ok, F.try_element_at(m, F.lit(key)))
 
+def is_json_object(exts: Column | str) -> Column:
+    """True when ``exts`` is exactly one complete, valid JSON object; white space around it is allowed."""
+    return payload_map(exts).isNotNull()
 
-def payload_values(exts: Column | str, keys: Iterable[str]) -> list[Column]:
-    """``payload_value`` for several keys, aliased by key.
 
-    The validity test and the parse are shared; Spark's common-subexpression
-    elimination evaluates each once per row.
-    """
-    e = _col(exts)
-    ok, m = is_json_object(e), payload_map(e)
-    return [payload_value(e, k, ok, m).alias(k) for k in keys]
+def with_payload_values(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``rows`` with a column for each key of their ``exts``, parsed once."""
+    parsed = rows.withColumn("_payload", payload_map("exts"))
+    return parsed.select(*rows.columns, *(F.try_element_at("_payload", F.lit(k)).alias(k) for k in keys))
 
 
 def payload_form(exts: Column | str) -> Column:

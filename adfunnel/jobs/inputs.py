@@ -37,7 +37,10 @@ VALID_PAYLOAD_SQL = "coalesce(json_type(CASE WHEN json_valid(exts) THEN exts END
 
 def payload_value_sql(key: str) -> str:
     """SQL for the value of top-level ``key`` of a usable payload."""
-    return f"json_extract_string(CASE WHEN {VALID_PAYLOAD_SQL} THEN exts END, '$.{key}')"
+    number = f"""regexp_extract(exts, '"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    kind = f"json_type(CASE WHEN {VALID_PAYLOAD_SQL} THEN exts END, '$.{key}')"
+    text = f"json_extract_string(CASE WHEN {VALID_PAYLOAD_SQL} THEN exts END, '$.{key}')"
+    return f"(CASE WHEN {kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN {number} ELSE {text} END)"
 
 
 # Customer detail built from the log (stage 01 rows), as-of year 2026.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.age_band import age_band
 from adfunnel.functions.idcard import age_from_idcard, gender_from_idcard
-from adfunnel.functions.payload import payload_values
+from adfunnel.functions.payload import with_payload_values
 from adfunnel.jobs import inputs
 from adfunnel.jobs.inputs import AGE_RANGE_SQL, CUSTOMER_DETAIL_SQL, LOG_CUSTOMER_DETAIL_SQL, payload_value_sql
 from adfunnel.model import (
@@ -143,7 +143,7 @@ def max_per_group_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the nine known payload keys lifted into columns."""
     keys = [*CUSTOMER_PAYLOAD_KEYS, REGISTER_PAYLOAD_KEY]
-    return inputs.session_log(spark, data_dir).select(SESSION, STATUS, *payload_values("exts", keys), DAY)
+    return with_payload_values(inputs.session_log(spark, data_dir), keys).select(SESSION, STATUS, *keys, DAY)
 
 
 def derive_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from adfunnel.functions.idcard import age_from_idcard, gender_from_idcard
-from adfunnel.functions.payload import payload_value, payload_values, is_json_object
+from adfunnel.functions.payload import is_json_object, with_payload_values
 from adfunnel.model import (
     BASE_COLUMNS,
     CUSTOMER_PAYLOAD_KEYS,
@@ -38,7 +38,7 @@ def customer_detail(
     first-value-wins lookup; age and gender come from ``idcard``.
     """
     rows = filter_stage(log, STAGE_TARGET, days)
-    attrs = rows.select(*BASE_COLUMNS, *payload_values("exts", CUSTOMER_PAYLOAD_KEYS), "ct", "bdp_day")
+    attrs = with_payload_values(rows, CUSTOMER_PAYLOAD_KEYS)
     out = attrs.withColumn("age", age_from_idcard("idcard", as_of_year)).withColumn(
         "gender", gender_from_idcard("idcard")
     )
@@ -67,10 +67,7 @@ def click_detail(log: DataFrame, days: Sequence[str] | None = None) -> DataFrame
 def register_detail(log: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """Registration detail (``dw_register``): stage-06 rows with ``user_register`` first."""
     rows = filter_stage(log, STAGE_REGISTER, days)
-    return rows.select(
-        payload_value("exts", REGISTER_PAYLOAD_KEY).alias(REGISTER_PAYLOAD_KEY),
-        *EVENT_SCHEMA.fieldNames(),
-    ).select(*REGISTER_SCHEMA.fieldNames())
+    return with_payload_values(rows, [REGISTER_PAYLOAD_KEY]).select(*REGISTER_SCHEMA.fieldNames())
 
 
 def all_customer_detail(

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions import age_band, age_from_idcard, gender_from_idcard, idcard_form, is_json_object
 from adfunnel.functions.age_band import register_age_band_function
-from adfunnel.functions.payload import payload_form, payload_value
+from adfunnel.functions.payload import payload_form, payload_map
 
 
 def test_payload_value_rules(spark):
@@ -28,7 +28,7 @@ def test_payload_value_rules(spark):
         ("[1]", None, False),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "exts string")
-    got = df.select(payload_value("exts", "a").alias("v"), is_json_object("exts").alias("ok")).collect()
+    got = df.select(F.try_element_at(payload_map("exts"), F.lit("a")).alias("v"), is_json_object("exts").alias("ok")).collect()
     for (text, want_v, want_ok), row in zip(cases, got):
         assert row.v == want_v, text
         assert row.ok == want_ok, text
@@ -102,12 +102,21 @@ def test_filters_reach_the_scan(spark, tmp_path):
     assert df.select(F.count("*")).collect()[0][0] == 1
 
 
-def test_payload_values_share_one_parse(spark):
-    from adfunnel.functions.payload import payload_values
-
-    # Made-up payloads: repeated keys, a number, a nested value, bad JSON.
-    df = spark.createDataFrame(
-        [('{"a":"1","b":2.50,"a":"3","b":"x"}',), ('{"a":{"z":[1, 2]},"b":null}',), ('{"a":"1"',)], "exts string"
-    )
-    got = [tuple(r) for r in df.select(*payload_values("exts", ["a", "b"])).collect()]
-    assert got == [("1", "2.5"), ('{"z":[1,2]}', None), (None, None)]
+def test_payload_values(spark):
+    from adfunnel.functions.payload import with_payload_values
+
+    # Made-up payloads: repeated keys, numbers, nested values, text that is not one JSON object.
+    cases = {
+        '{"a":"1","b":2.50,"a":"3","b":"x"}': ("1", "2.50"),
+        '{"a":114.593590,"b":1e3}': ("114.593590", "1e3"),
+        '{"a":{"z":[1, 2]},"b":null}': ('{"z":[1,2]}', None),
+        '{"a":"1"': (None, None),
+        '{"a":1}]': (None, None),
+        '{"a":1}] junk': (None, None),
+        '{"a":"x\ty"}': (None, None),
+        "{'a':1}": (None, None),
+    }
+    rows = with_payload_values(spark.createDataFrame([(k,) for k in cases], "exts string"), ["a", "b"])
+    assert {r.exts: (r.a, r.b) for r in rows.collect()} == cases
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
