@@ -73,15 +73,24 @@ def merge_customer_days(spark: SparkSession, customers: DataFrame, store: str) -
     contrib_path, profile_path = f"{store}/contributions", f"{store}/profile"
     contrib = contributions(customers)
     days = [r[0] for r in customers.select(DAY).distinct().collect()]
+    # People whose rows are replaced may be missing from the new ones, so their buckets are recomputed too.
+    replaced = set()
+    if table_exists(spark, contrib_path):
+        before = read_table(spark, contrib_path, CONTRIBUTION_SCHEMA).where(F.col(DAY).isin(days))
+        replaced = {r[0] for r in before.select("bucket").distinct().collect()}
     write_day_partitions(contrib, contrib_path, CONTRIBUTION_SCHEMA, "overwrite", days=days)
     # Buckets are a fixed, small set of integers.
-    touched = sorted(r[0] for r in contrib.select("bucket").distinct().collect())
+    touched = sorted(replaced | {r[0] for r in contrib.select("bucket").distinct().collect()})
     if not touched:
         return
     stored = read_table(spark, contrib_path, CONTRIBUTION_SCHEMA).where(F.col("bucket").isin(touched))
     fresh = profiles_of(stored)
     cols = PROFILE_SCHEMA.fieldNames()
-    fresh.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    # A row without a person makes the write replace buckets that became empty as well.
+    marks = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+        *(F.col("bucket") if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA)
+    )
+    fresh.select(*cols).unionByName(marks.select(*cols)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(profile_path)
 
@@ -91,4 +100,4 @@ def read_profiles(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/profile"
     if not table_exists(spark, path):
         return spark.createDataFrame([], PROFILE_SCHEMA).drop("bucket")
-    return read_table(spark, path, PROFILE_SCHEMA).drop("bucket")
+    return read_table(spark, path, PROFILE_SCHEMA).where(F.col("idcard").isNotNull()).drop("bucket")
