@@ -29,8 +29,8 @@ from adfunnel.operators.components import connected_components
 
 SUBPARTS = 3
 
-# Parts beyond those needed, so that signatures of empty parts can be left out.
-SPARE = 2
+# One part more for so many that are needed, so that weak signatures can be left out.
+SPARE = 9
 
 # Sets compared with each other in one step.
 BLOCK = 1000
@@ -51,8 +51,9 @@ def size_bands(percent: int, most: int) -> np.ndarray:
 def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the sets ``elements[first[k] : first[k + 1]]``, and the number of each one's set.
 
-    A signature of empty subparts says little.  Similar sets agree in more than
-    ``SPARE`` parts, so it is only needed for sets with more such parts.
+    A signature of empty subparts is weak: many unlike sets share it.
+    Similar sets agree in more parts than are spare, so weak signatures are only
+    needed for sets that have them in more parts than that.
     """
     sizes = np.diff(first)
     tops = size_bands(percent, int(sizes.max(initial=1)))
@@ -61,7 +62,9 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     values = mix(elements + np.uint64(1))
     found, owners = [], []
     for own in (band, band + 1):
-        counts = np.where(sizes > 0, 2 * tops[own] * (100 - percent) // (100 + percent) // 2 + 1 + SPARE, 0)
+        needed = 2 * tops[own] * (100 - percent) // (100 + percent) // 2 + 1
+        spare = 2 + needed // SPARE
+        counts = np.where(sizes > 0, needed + spare, 0)
         cells = np.concatenate([[0], np.cumsum(counts)])
         part = ((elements >> np.uint64(8)) % np.repeat(counts, sizes).astype(np.uint64)).astype(np.int64)
         sums = np.zeros(cells[-1] * SUBPARTS, dtype=np.uint64)
@@ -69,11 +72,11 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         sums = sums.reshape(-1, SUBPARTS)
         kept = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
         owner = np.repeat(np.arange(len(sizes)), counts)
-        empty = kept == 0
-        many = np.bincount(owner, empty.any(axis=1), len(sizes)) > SPARE
+        weak = kept == 0
+        many = np.bincount(owner, weak.any(axis=1), len(sizes)) > spare
         salt = mix((own[owner] << 32 | (np.arange(cells[-1]) - cells[:-1][owner])).astype(np.uint64))
         keys = mix(kept + salt[:, None] + np.arange(SUBPARTS, dtype=np.uint64))
-        needed = ~empty | many[owner][:, None]
+        needed = ~weak | many[owner][:, None]
         found.append(keys[needed])
         owners.append(np.repeat(owner, needed.sum(axis=1)))
     return np.concatenate(found), np.concatenate(owners)
