@@ -26,6 +26,9 @@ from adfunnel.llm.words import BYTE_VALUES, LOWER, SEPARATORS, mix, pieces, powe
 # Labelled documents that the classifier learns from, at most.
 TRAINING_DOCS = 10_000
 
+# Text that the driver reads at once while it fits the model, to stay small.
+FITTING_BYTES = 1 << 19
+
 # Terms are hashed to so many bits.
 TERM_BITS = 20
 BEGINNING = 6
@@ -48,7 +51,7 @@ def document_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
     rows = np.searchsorted(starts, bounds)
     shares = np.zeros((n, 3))
     if not len(starts):
-        return np.empty(0, dtype=np.int64), rows, shares
+        return np.empty(0, dtype=np.int32), rows, shares
     up, down = powers(len(data))
     values = np.where(PUNCTUATION[data], np.uint64(0), BYTE_VALUES[LOWER[data]]) * up[: len(data)]
     words = mix(np.add.reduceat(values, starts) * down[starts])
@@ -57,7 +60,7 @@ def document_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
     begins = mix((sums[ends] - sums[starts]) * down[starts] + np.uint64(1))
     shift = np.uint64(64 - TERM_BITS)
     both = np.stack([words >> shift, begins >> shift], axis=1).astype(np.int64)
-    terms = [np.unique(both[a:b]) for a, b in zip(rows, rows[1:])]
+    terms = [np.unique(both[a:b]).astype(np.int32) for a, b in zip(rows, rows[1:])]
 
     spaced = word_starts(data, bounds)
     at = np.searchsorted(spaced, bounds)
@@ -92,11 +95,11 @@ def fit(texts: pa.Table, unfit: np.ndarray, rounds: int = 300) -> TextModel:
     Only terms that are clearly more common in unfit texts count, so a long
     text does not add up chance evidence.
     """
-    parts = [document_features(batch.column("text")) for batch in pieces(texts.to_batches(), "text")]
-    terms = np.concatenate([np.empty(0, dtype=np.int64), *(p[0] for p in parts)])
+    parts = [document_features(batch.column("text")) for batch in pieces(texts.to_batches(), "text", FITTING_BYTES)]
+    terms = np.concatenate([np.empty(0, dtype=np.int32), *(p[0] for p in parts)])
     counts = np.concatenate([np.empty(0, dtype=np.int64), *(np.diff(p[1]) for p in parts)])
     shares = np.concatenate([np.empty((0, 3)), *(p[2] for p in parts)])
-    docs = np.repeat(np.arange(len(unfit)), counts)
+    docs = np.repeat(np.arange(len(unfit), dtype=np.int32), counts)
     size = 1 << TERM_BITS
     bad = np.bincount(terms, unfit[docs].astype(float), size)
     good = np.bincount(terms, minlength=size) - bad
@@ -130,7 +133,10 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Text
     chosen = labels.select("doc_id", unfit.alias("unfit")).orderBy(F.xxhash64("doc_id")).limit(most)
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = sample.select("text", "unfit").toArrow()
-    return fit(sample, sample.column("unfit").to_numpy().astype(bool))
+    model = fit(sample, sample.column("unfit").to_numpy().astype(bool))
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_texts(docs: DataFrame, model: TextModel, levels: list[str]) -> DataFrame:
