@@ -42,7 +42,7 @@ def _repeated_words(words: Column) -> Column:
     The windows' fingerprints are sorted with their positions, so equal ones
     are neighbours.
     """
-    windows = lambda w: F.array_sort(
+    windows = lambda w: F.sort_array(
         F.transform(
             F.slice(w, 1, F.size(w) - 2),
             lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")),
