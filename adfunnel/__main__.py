@@ -11,10 +11,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from adfunnel.jobs import analytics, detail, loads, marts, operators, reports, runs, streams
+from adfunnel.jobs import analytics, detail, loads, marts, media, operators, reports, runs, streams
 from adfunnel.session import configure
 
-MODULES = (detail, marts, loads, runs, reports, analytics, streams, operators)
+MODULES = (detail, marts, loads, runs, reports, media, analytics, streams, operators)
 
 
 def job_table() -> dict:
@@ -38,11 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--day", help="day for daily_run (yyyyMMdd)")
     ap.add_argument("--begin", help="first day for backfills (yyyyMMdd)")
     ap.add_argument("--end", help="end day for backfills, excluded unless equal to --begin")
+    ap.add_argument("--warehouse", help="folder of the tables that daily_run and backfill_days keep up to date")
     ap.add_argument("--out", help="write the result here as Parquet instead of showing it")
     args = ap.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"adfunnel-{args.job}").getOrCreate())
     kwargs = {}
-    for opt in ("day", "begin", "end"):
+    for opt in ("day", "begin", "end", "warehouse"):
         if getattr(args, opt) is not None:
             kwargs[opt] = getattr(args, opt)
     df = jobs[args.job](spark, args.data_dir, **kwargs)

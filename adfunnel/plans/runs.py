@@ -11,6 +11,7 @@ skips finished tables and ends with the same tables as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import threading
 import time
@@ -122,20 +123,61 @@ def _days_of(df: DataFrame) -> set[str]:
     return {r[0] for r in df.select(DAY).distinct().collect()}
 
 
+def day_versions(*tables: DataFrame) -> dict[str, str]:
+    """A version per day, which changes when a file that holds rows of the day does.
+
+    ``tables`` are plain reads of files.  Only their day column is read, and
+    the result has one entry per day.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = None
+    for table in tables:
+        own = table.select(DAY, file.alias("file")).distinct()
+        files = own if files is None else files.unionByName(own)
+    versions = files.groupBy(DAY).agg(F.hex(F.xxhash64(F.sort_array(F.collect_set("file")))).alias("version"))
+    return {r[DAY]: r.version for r in versions.collect()}
+
+
+INDEXED_VERSIONS_SCHEMA = f"{DAY} string, version string, at_ms bigint"
+
+
+def _indexed_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    if not table_exists(spark, path):
+        return {}
+    stored = spark.read.schema(INDEXED_VERSIONS_SCHEMA).parquet(path)
+    return {r[DAY]: r.version for r in stored.groupBy(DAY).agg(F.max_by("version", "at_ms").alias("version")).collect()}
+
+
 def fill_profile_index(
-    spark: SparkSession, path: str, customers: DataFrame, skip_days: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    customers: DataFrame,
+    skip_days: Sequence[str] = (),
+    versions: dict[str, str] | None = None,
 ) -> list[str]:
     """Index the days of ``customers`` that the stored profile index lacks.
 
-    Days already indexed (and ``skip_days``) are left alone, so once every
-    day is indexed this reads only the day column of ``customers``.  Returns
-    the days it indexed.
+    With the ``versions`` of the days' input, days whose input has changed
+    since they were indexed are indexed again.  Other days (and ``skip_days``,
+    which the caller has just indexed) are left alone, so once every day is
+    indexed this reads only the day column of ``customers``.  Returns the days
+    it indexed.
     """
     have = _days_of(read_table(spark, path, PROFILE_INDEX_SCHEMA)) if table_exists(spark, path) else set()
-    missing = sorted(_days_of(customers) - have - set(skip_days))
+    stale = set()
+    if versions is not None:
+        indexed = _indexed_versions(spark, f"{path}_versions")
+        stale = {d for d in have if d not in versions or versions[d] != indexed.get(d)}
+    missing = sorted((_days_of(customers) - have | stale) - set(skip_days))
     if missing:
         write_day_partitions(marts.profile_index(filter_days(customers, missing)), path, PROFILE_INDEX_SCHEMA,
-                             "overwrite")
+                             "overwrite", days=missing, cache_for_day_check=True)
+    if versions is not None:
+        # Recorded last: a run that stops before this indexes the days again.
+        now = int(time.time() * 1000)
+        rows = [(d, versions[d], now) for d in sorted({*missing, *skip_days}) if versions.get(d, indexed.get(d)) != indexed.get(d)]
+        if rows:
+            spark.createDataFrame(rows, INDEXED_VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}_versions")
     return missing
 
 
@@ -151,6 +193,7 @@ def build_days(
     run_key: str | None = None,
     after_table: Callable[[str], None] | None = None,
     max_parallel_tables: int = 4,
+    versions: dict[str, str] | None = None,
 ) -> DataFrame:
     """Build the four detail tables and six marts under ``warehouse`` for ``days``.
 
@@ -162,6 +205,10 @@ def build_days(
     once.  A daily run therefore reads one day of log and the compact index,
     never the whole customer history.
 
+    ``versions`` (see ``day_versions``) says what the input held on each day.
+    With it, a restart skips finished tables only if the input is unchanged,
+    and days of the index whose input has changed are indexed again.
+
     The four detail tables, then the six marts, are written by up to
     ``max_parallel_tables`` concurrent Spark jobs.  Detail tables are
     rebalanced into files sized by adaptive execution unless
@@ -173,6 +220,8 @@ def build_days(
     if not days:
         raise ValueError("no days to process")
     key = run_key or f"{days[0]}-{days[-1]}-{len(days)}"
+    if versions is not None:
+        key += "-" + hashlib.sha256(repr(sorted(versions.items())).encode()).hexdigest()[:16]
     journal = RunJournal(spark, f"{warehouse}/_run_journal", key)
     path = {t: f"{warehouse}/{t}" for t in TABLE_SCHEMAS}
     day_log = filter_days(log, days)
@@ -215,7 +264,7 @@ def build_days(
         profile_source = read_table(spark, path["dw_customer"], CUSTOMER_SCHEMA)
         if history is not None:
             profile_source = profile_source.unionByName(history.select(*CUSTOMER_SCHEMA.fieldNames()))
-    fill_profile_index(spark, path["profile_index"], profile_source, skip_days=days)
+    fill_profile_index(spark, path["profile_index"], profile_source, days, versions)
     index = read_table(spark, path["profile_index"], PROFILE_INDEX_SCHEMA)
 
     # Both customer marts come from one read of the processed days' customers.

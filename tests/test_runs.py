@@ -129,3 +129,32 @@ def test_rerun_of_same_days_keeps_counts(spark, tmp_path):
     for t, dd, n in first:
         if dd == "20260309" and t not in joined:
             assert got[(t, dd)] == n, t
+
+
+@pytest.mark.parametrize("stop_after", [3, None], ids=["stopped", "finished"])
+def test_kept_warehouse_follows_a_changed_log(spark, tmp_path, stop_after):
+    d, changing, day = data_dir("odd"), str(tmp_path / "data"), "20260309"
+    log = runs.inputs.session_log(spark, d)
+    runs.inputs.customer_history(spark, d).write.parquet(f"{changing}/customer_history.parquet")
+    # At first, the log lacks customer rows of other days and part of the day's own rows.
+    early = log.where((F.col("release_status") != "01") & (F.col("ct") % 2 == 0))
+    early.write.parquet(f"{changing}/session_log.parquet")
+    finished = []
+
+    def stop(table):
+        finished.append(table)
+        if len(finished) == stop_after:
+            raise runs.StopRequested(table)
+
+    kept = str(tmp_path / "kept")
+    try:
+        runs.run_days(spark, changing, kept, [day], after_table=stop)
+    except runs.StopRequested:
+        pass
+    log.write.mode("overwrite").parquet(f"{changing}/session_log.parquet")
+    got = runs.daily_run(spark, changing, day, kept)
+    fresh = str(tmp_path / "fresh")
+    assert sorted(got.collect()) == sorted(runs.daily_run(spark, d, day, fresh).collect())
+    for table in ("dm_exposure_cube", "dm_click_cube"):
+        rows = [spark.read.parquet(f"{w}/{table}") for w in (kept, fresh)]
+        assert rows[0].exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[0]).isEmpty()
