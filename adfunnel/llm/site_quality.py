@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,6 @@ from adfunnel.llm.words import BYTE_VALUES, LOWER, SEPARATORS, mix, pieces, powe
 # Labelled documents that the classifier learns from, at most.
 TRAINING_DOCS = 10_000
 
-# Text that the driver reads at once while it fits the model, to stay small.
-FITTING_BYTES = 1 << 19
-
 # Terms are hashed to so many bits.
 TERM_BITS = 20
 BEGINNING = 6
@@ -89,16 +87,16 @@ class TextModel:
 SHARE_SCALE = np.array([20.0, 4.0, 10.0])
 
 
-def fit(texts: pa.Table, unfit: np.ndarray, rounds: int = 300) -> TextModel:
-    """Fit the model to the labelled ``text`` column.
+def fit(features: pa.Table, rounds: int = 300) -> TextModel:
+    """Fit the model to the ``terms`` and ``shares`` of texts and whether each is ``unfit``.
 
     Only terms that are clearly more common in unfit texts count, so a long
     text does not add up chance evidence.
     """
-    parts = [document_features(batch.column("text")) for batch in pieces(texts.to_batches(), "text", FITTING_BYTES)]
-    terms = np.concatenate([np.empty(0, dtype=np.int32), *(p[0] for p in parts)])
-    counts = np.concatenate([np.empty(0, dtype=np.int64), *(np.diff(p[1]) for p in parts)])
-    shares = np.concatenate([np.empty((0, 3)), *(p[2] for p in parts)])
+    unfit = features.column("unfit").to_numpy().astype(bool)
+    terms = pc.list_flatten(features.column("terms")).to_numpy()
+    counts = pc.list_value_length(features.column("terms")).to_numpy()
+    shares = pc.list_flatten(features.column("shares")).to_numpy().reshape(-1, 3)
     docs = np.repeat(np.arange(len(unfit), dtype=np.int32), counts)
     size = 1 << TERM_BITS
     bad = np.bincount(terms, unfit[docs].astype(float), size)
@@ -126,17 +124,23 @@ def fit(texts: pa.Table, unfit: np.ndarray, rounds: int = 300) -> TextModel:
 def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> TextModel:
     """Fit the model on ``most`` labelled documents at most, chosen by a hash of their id.
 
+    Executors read the texts; only hashed terms and shares reach the driver.
     ``labels`` has ``doc_id``, ``quality`` (0 is unfit) and ``toxic`` (1 is
     unfit).  Without labelled documents, the model finds every text fit.
     """
     unfit = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     chosen = labels.select("doc_id", unfit.alias("unfit")).orderBy(F.xxhash64("doc_id")).limit(most)
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = sample.select("text", "unfit").toArrow()
-    model = fit(sample, sample.column("unfit").to_numpy().astype(bool))
-    del sample
-    pa.default_memory_pool().release_unused()
-    return model
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            terms, first, shares = document_features(batch.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(terms, pa.int32()))
+            by_text = pa.ListArray.from_arrays(pa.array(range(0, shares.size + 1, 3), pa.int32()), pa.array(shares.ravel()))
+            yield pa.record_batch([batch.column("unfit"), lists, by_text], names=["unfit", "terms", "shares"])
+
+    schema = "unfit boolean, terms array<int>, shares array<double>"
+    return fit(sample.select("text", "unfit").mapInArrow(features, schema).toArrow())
 
 
 def score_texts(docs: DataFrame, model: TextModel, levels: list[str]) -> DataFrame:
