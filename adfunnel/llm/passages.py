@@ -1,10 +1,11 @@
 """Removing passages that earlier documents already have.
 
-Texts are cut into chunks where a gear rolling hash of the last words says so.
-Cuts depend on the words alone, so a passage is cut alike wherever it stands,
-whatever was inserted before it.  Chunks are compared by a 128-bit digest; a
-chunk is repeated if a document with a smaller id has it too.  Runs of repeated
-chunks that are long enough are cut out, and the first document keeps them.
+A passage is repeated where 15 words in a row also stand in a document with a
+smaller id.  Such runs are compared by a 128-bit digest.  They start where a
+gear rolling hash of the last words says so, and at least every 12 words.  The
+places depend on the words alone, so a passage has the same runs wherever it
+stands, whatever was inserted before it.  Overlapping repeated runs are cut out
+together, and the first document keeps them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SHIFTS = (0, 16, 32, 48)
 MEAN_WORDS = 6
 MOST_WORDS = 12
 
-# Shorter runs of repeated chunks stay: they are phrases, not passages.
+# Fewer repeated words in a row stay: they are a phrase, not a passage.
 LEAST_REPEATED = 15
 
 
@@ -44,55 +45,53 @@ def chunk_ends(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(ends | (since % MOST_WORDS == MOST_WORDS - 1)) + 1
 
 
-def _digests(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent fingerprints of the words of each chunk."""
-    starts = np.concatenate([[0], ends[:-1]])
+def run_starts(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Positions of the first words of all runs: one for each chunk, and one that ends with each text."""
+    firsts = np.concatenate([[0], chunk_ends(words, rows)[:-1]])
+    row_ends = rows[np.searchsorted(rows, firsts, side="right")]
+    return np.union1d(firsts[firsts + LEAST_REPEATED <= row_ends], rows[1:][np.diff(rows) >= LEAST_REPEATED] - LEAST_REPEATED)
+
+
+def _digests(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent fingerprints of the run of words at each start."""
     up, down = powers(len(words))
     halves = []
     for salt in (1, 2):
-        own = mix(words + np.uint64(salt * BASE % 2**64)) * up[: len(words)]
-        halves.append(mix(np.add.reduceat(own, starts) * down[starts] + (ends - starts).astype(np.uint64)).view(np.int64))
+        sums = np.zeros(len(words) + 1, dtype=np.uint64)
+        np.cumsum(mix(words + np.uint64(salt * BASE % 2**64)) * up[: len(words)], out=sums[1:])
+        halves.append(mix((sums[starts + LEAST_REPEATED] - sums[starts]) * down[starts]).view(np.int64))
     return halves[0], halves[1]
 
 
-CHUNK = "doc_id long, first long, second long, start int, stop int, words int"
-
+def word_runs(docs: DataFrame) -> DataFrame:
+    """The runs of every ``text``: its ``doc_id``, digest and the number of words before it."""
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every ``text``: its ``doc_id``, digest, byte range and number of words."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
             starts = word_starts(data, bounds)
             if not len(starts):
                 continue
             words, rows = hash_words(data, starts), np.searchsorted(starts, bounds)
-            ends = chunk_ends(words, rows)
-            firsts = np.concatenate([[0], ends[:-1]])
-            doc = np.searchsorted(rows, firsts, side="right") - 1
-            stops = np.minimum(np.append(starts, len(data))[ends], bounds[doc + 1])
-            columns = [
-                batch.column("doc_id").take(pa.array(doc)),
-                *map(pa.array, _digests(words, ends)),
-                pa.array((starts[firsts] - bounds[doc]).astype(np.int32)),
-                pa.array((stops - bounds[doc]).astype(np.int32)),
-                pa.array((ends - firsts).astype(np.int32)),
-            ]
-            yield pa.record_batch(columns, names=["doc_id", "first", "second", "start", "stop", "words"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(cut, CHUNK)
-
-
-def passages(repeated: list[dict]) -> list[tuple[int, int, int]]:
-    """Byte ranges and words of the long runs among a document's repeated chunks."""
-    runs: list[list[int]] = []
-    for chunk in sorted(repeated, key=lambda c: c["start"]):
-        if runs and runs[-1][1] == chunk["start"]:
-            runs[-1][1:] = [chunk["stop"], runs[-1][2] + chunk["words"]]
-        else:
-            runs.append([chunk["start"], chunk["stop"], chunk["words"]])
-    return [tuple(run) for run in runs if run[2] >= LEAST_REPEATED]
+            runs = run_starts(words, rows)
+            doc = np.searchsorted(rows, runs, side="right") - 1
+            columns = [batch.column("doc_id").take(pa.array(doc)), *map(pa.array, _digests(words, runs)), pa.array((runs - rows[doc]).astype(np.int32))]
+            yield pa.record_batch(columns, names=["doc_id", "first", "second", "at"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(find, "doc_id long, first long, second long, at int")
+
+
+def without_runs(text: bytes, starts: np.ndarray, runs: list[int]) -> tuple[bytes, int]:
+    """The text without the runs at these words, and how many words they had; ``starts`` has the byte position of each word."""
+    bounds = np.append(starts, len(text))
+    kept, at, stop, removed = [], 0, 0, 0
+    for run in sorted(runs):
+        start, stop = max(run, stop), run + LEAST_REPEATED
+        kept.append(text[at : bounds[start]])
+        at = bounds[stop]
+        removed += stop - start
+    return b"".join([*kept, text[at:]]), removed
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -102,24 +101,22 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     stay, as do those of rows without ``doc_id``.  Rows that repeat a document
     are cut alike.  A null text stays null.  Other columns are ignored.
     """
-    found = chunks(docs)
+    found = word_runs(docs)
     first = found.groupBy("first", "second").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    first = stage(first.where("owner < last").drop("last"), "repeated-chunks")
+    first = stage(first.where("owner < last").drop("last"), "repeated-runs")
     repeated = found.join(first, ["first", "second"]).where("doc_id > owner")
-    repeated = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop", "words")).alias("repeated"))
+    repeated = repeated.groupBy("doc_id").agg(F.collect_set("at").alias("repeated"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), []
-            for k, repeated in enumerate(batch.column("repeated").to_pylist()):
-                runs = passages(repeated) if repeated else []
-                removed.append(sum(words for _, _, words in runs))
+        for batch in pieces(batches, "text"):
+            data, bounds = text_bytes(batch.column("text"))
+            starts = word_starts(data, bounds)
+            rows = np.searchsorted(starts, bounds)
+            texts, removed = batch.column("text").to_pylist(), [0] * batch.num_rows
+            for k, runs in enumerate(batch.column("repeated").to_pylist()):
                 if runs:
-                    raw, at, kept = texts[k].encode(), 0, []
-                    for start, stop, _ in runs:
-                        kept.append(raw[at:start])
-                        at = stop
-                    texts[k] = b"".join([*kept, raw[at:]]).decode()
+                    text, removed[k] = without_runs(texts[k].encode(), starts[rows[k] : rows[k + 1]] - bounds[k], runs)
+                    texts[k] = text.decode()
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())]
             yield pa.record_batch(columns, names=["doc_id", "text", "words_removed"])
 

@@ -106,6 +106,15 @@ def test_passages_of_earlier_documents_are_cut(spark, docs):
     assert rows[0].text is None and rows[8].text == ODD[8]
 
 
+def test_phrases_of_many_earlier_documents_are_no_passage(spark):
+    rng = random.Random(6)
+    text = words(rng, 80).split()
+    # Every 14 words in a row stand in some earlier document, 15 in none.
+    texts = [(k, f"{words(rng, 5)} {' '.join(text[k : k + 14])} {words(rng, 5)}") for k in range(67)]
+    rows = drop_repeated_passages(spark.createDataFrame([*texts, (100, " ".join(text)), (101, " ".join(text))], "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.words_removed) for r in rows.where("doc_id >= 100").collect()} == {100: (" ".join(text), 0), 101: ("", 80)}
+
+
 def test_similar_groups_equal_brute_force(spark, docs):
     rng = random.Random(3)
     texts = [(i, t) for i, t in enumerate(ODD)]
