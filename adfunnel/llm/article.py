@@ -4,6 +4,7 @@ Paragraphs pass points for their length and commas up to their ancestors, less
 for the share of their text that is links.  The best container is kept with
 those of its siblings that read like it.  Parts that are never article text,
 such as menus, forms and comments, are left out by their tag, role or class.
+A form or a class does not count where it is around the article itself.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 # Elements whose content is no page text.
 HIDDEN = "script style noscript template title textarea iframe object svg math canvas select button head".split()
 # Elements that hold no article text.
-ASIDE = "nav footer aside form dialog menu".split()
+ASIDE = "nav footer aside dialog menu".split()
 # Elements that start a block of text of their own.
 BLOCKS = (
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
@@ -31,7 +32,7 @@ VOID = "area base br col embed hr img input link meta param source track wbr".sp
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
 
-ROLES = "navigation banner contentinfo complementary search form alert dialog alertdialog menu menubar".split()
+ROLES = "navigation banner contentinfo complementary search alert dialog alertdialog menu menubar".split()
 # Words in classes and ids that mark parts around the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|"
@@ -39,6 +40,10 @@ MARKS = re.compile(
     r"sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that tell what a page has, not what the element is, such as "no-sidebar".
+STATES = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S+", re.IGNORECASE)
+# Readers may write more than the author, so the length of such parts says nothing.
+ANSWERS = re.compile(r"comment|disqus|replies|respond", re.IGNORECASE)
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
@@ -55,8 +60,12 @@ class Node:
     tag: str
     parent: Node | None = None
     aside: bool = False
+    # If not 0, the element looks like a side part, unless those inside it have more than this share of the page's points.
+    doubt: float = 0.0
     parts: list = field(default_factory=list)
     linked: int = 0
+    points: float = 0.0
+    held: float = 0.0
     score: float = 0.0
 
     def runs(self) -> Iterator[str]:
@@ -76,18 +85,22 @@ class Node:
                     stack.append(iter([*part.parts, None]))
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+def _side(tag: str, attributes: str, inside_article: bool) -> tuple[bool, float]:
+    """Whether an element is a side part for certain, and its ``doubt``."""
     if tag in ASIDE or tag == "header" and not inside_article:
-        return True
+        return True, 0.0
+    doubt = 0.5 if tag == "form" else 0.0
     if not attributes.strip():
-        return False
+        return False, doubt
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display:\s*none", found.get("style", "")):
-        return True
-    named = f"{found.get('class', '')} {found.get('id', '')}"
-    return found.get("role") in ROLES or tag not in ("html", "body", "article", "main") and bool(MARKS.search(named)) or (
-        tag == "article" and bool(re.search(r"\bcomment", named, re.IGNORECASE))
-    )
+        return True, 0.0
+    named = STATES.sub("", f"{found.get('class', '')} {found.get('id', '')}")
+    if found.get("role") in ROLES or tag == "article" and re.search(r"\bcomment", named, re.IGNORECASE):
+        return True, 0.0
+    if tag not in ("html", "body", "article", "main") and MARKS.search(named):
+        doubt = 1.0 if ANSWERS.search(named) else 0.5
+    return False, doubt or 0.5 * (found.get("role") == "form")
 
 
 def parse(html: str) -> list[Node]:
@@ -143,7 +156,8 @@ def parse(html: str) -> list[Node]:
             above, inside = node, False
             while above is not None and not inside:
                 inside, above = above.tag in ("article", "main"), above.parent
-            child = Node(tag, node, node.aside or _is_aside(tag, found["rest"], inside))
+            aside, doubt = _side(tag, found["rest"], inside)
+            child = Node(tag, node, node.aside or aside, doubt)
             node.parts.append(child)
             nodes.append(child)
             node = child
@@ -152,16 +166,45 @@ def parse(html: str) -> list[Node]:
     return nodes
 
 
+def _points(node: Node) -> float:
+    """Points of an element's own text."""
+    text = "".join(p for p in node.parts if isinstance(p, str)).strip()
+    if node.aside or not text:
+        return 0.0
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(node.linked / len(text), 1))
+
+
+def _settle_doubts(nodes: list[Node]) -> None:
+    """Make side parts of the doubtful elements, except those around the main element or the longest article, or else most points."""
+    total, answers = 0.0, set()
+    for node in nodes:
+        node.points = _points(node)
+        if node.doubt == 1 or node.parent in answers:
+            answers.add(node)
+        else:
+            total += node.points
+    marked = [n for n in nodes if n.tag in ("article", "main") and not n.aside]
+    for node in reversed(nodes):
+        if not marked and node.doubt < 1 and node.held > node.doubt * total:
+            node.doubt = 0.0
+        if node.parent is not None and not node.doubt:
+            node.parent.held += node.held + node.points
+    longest = max((n for n in marked if n.tag == "article"), key=lambda n: n.held + n.points, default=None)
+    for node in [longest, *(n for n in marked if n.tag == "main")]:
+        while node is not None:
+            node.doubt, node = 0.0, node.parent
+    for node in nodes:
+        node.aside = node.aside or node.doubt > 0 or node.parent is not None and node.parent.aside
+
+
 def _pass_points(nodes: list[Node]) -> None:
     """Score the ancestors of every paragraph: its parent in full, the next by half, the others by less."""
     for node in nodes:
-        text = "".join(p for p in node.parts if isinstance(p, str)).strip()
-        if node.aside or not text:
+        if node.aside or not node.points:
             continue
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(node.linked / len(text), 1))
         above, share = node.parent or node, 1.0
         for depth in range(2, 7):
-            above.score += points * share
+            above.score += node.points * share
             if above.parent is None:
                 break
             above, share = above.parent, 1 / depth if depth == 2 else 1 / (3 * (depth - 1))
@@ -170,6 +213,7 @@ def _pass_points(nodes: list[Node]) -> None:
 def main_text(html: str | None) -> str:
     """The article text of a page, a line per block; empty without one."""
     nodes = parse(html or "")
+    _settle_doubts(nodes)
     _pass_points(nodes)
     best = max(nodes, key=lambda n: n.score)
     if best.score <= 0:

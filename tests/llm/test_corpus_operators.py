@@ -172,6 +172,15 @@ def test_articles(spark):
     assert {r.page_id: r.text for r in extract_articles(rows).collect()} == {1: main_text(page), 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "div class=no-sidebar", "div id=has-comments", "form action=x"])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_wrappers_around_the_article_are_no_side_parts(wrapper, inner):
+    sides = "<div class=sidebar><p>Popular, now</div><div class=comments><p>I, for one, disagree, and so, I think, do you.</div>"
+    page = f"<body><{wrapper}><{inner}><p>Some text, and more, of the page.<p>The end.</{inner}>{sides}</{wrapper.split()[0]}>"
+    assert main_text(page) == "Some text, and more, of the page.\nThe end."
+    assert main_text("<div class=ad>Buy, buy, buy, and buy.</div><article><p>Short.</article>") == "Short."
+
+
 def test_archive_round_trip(spark):
     same = "<p>é</p>" * 40
     pages = [(5, "http://x/ a\r\nb", same), (3, None, same), (9, "u", "short"), (10, "u", "short"), (11, "u", None), (12, "u", "x" * 3_000_000)]
