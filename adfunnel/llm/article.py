@@ -1,8 +1,9 @@
 """The main text of web pages, found by scoring the tree of their elements.
 
 Paragraphs pass points for their length and commas up to their ancestors, less
-for the share of their text that is links.  The best container is kept with
-those of its siblings that read like it.  Parts that are never article text,
+for the share of their text that is links.  The best container is kept with all
+that stands beside it, lists of links excepted.  If the page marks its article,
+only siblings that read like it are kept.  Parts that are never article text,
 such as menus, forms and comments, are left out by their tag, role or class.
 A form or a class does not count where it is around the article itself.
 """
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +55,10 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
+class Link(str):
+    """Text inside a link."""
+
+
 @dataclass(eq=False)
 class Node:
     """A block element, with its text runs and child blocks in page order."""
@@ -63,11 +69,15 @@ class Node:
     # If not 0, the element looks like a side part, unless those inside it have more than this share of the page's points.
     doubt: float = 0.0
     parts: list = field(default_factory=list)
-    linked: int = 0
     points: float = 0.0
     held: float = 0.0
     score: float = 0.0
 
+    @property
+    def linked(self) -> int:
+        """Length of the element's own text inside links."""
+        return sum(len(p) for p in self.parts if isinstance(p, Link))
+
     def runs(self) -> Iterator[str]:
         """Blocks of text of this element and those inside it, with single spaces."""
         stack, text = [iter([*self.parts, None])], []
@@ -110,9 +120,7 @@ def parse(html: str) -> list[Node]:
     articles = 0
 
     def add(text: str) -> None:
-        node.parts.append(text)
-        if links:
-            node.linked += len(text)
+        node.parts.append(Link(text) if links else text)
 
     while found := TOKEN.search(html, at):
         if found.start() > at:
@@ -210,6 +218,33 @@ def _pass_points(nodes: list[Node]) -> None:
             above, share = above.parent, 1 / depth if depth == 2 else 1 / (3 * (depth - 1))
 
 
+def _mostly_links(parts: list) -> bool:
+    """Whether more than half of the text of these parts and those inside them is links."""
+    stack, text, linked = [*parts], 0, 0
+    while stack:
+        part = stack.pop()
+        if isinstance(part, Node):
+            stack.extend([] if part.aside else part.parts)
+        else:
+            text += len(part.strip())
+            linked += len(part.strip()) * isinstance(part, Link)
+    return 2 * linked > text
+
+
+def _with_siblings(best: Node) -> Node:
+    """The parent of the best container, without its other parts that are mostly links."""
+    if best.parent is None:
+        return best
+    kept = Node(best.parent.tag)
+    for own, run in groupby(best.parent.parts, key=lambda p: p if isinstance(p, Node) else None):
+        run = list(run)
+        if own is best or not _mostly_links(run):
+            kept.parts.extend(run)
+        else:
+            kept.parts.append(Node("div"))
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, a line per block; empty without one."""
     nodes = parse(html or "")
@@ -218,12 +253,14 @@ def main_text(html: str | None) -> str:
     best = max(nodes, key=lambda n: n.score)
     if best.score <= 0:
         return ""
-    above = best
+    above, marked = best, None
     while above is not None:
-        best = above if above.tag in ("article", "main") else best
+        marked = above if above.tag in ("article", "main") else marked
         above = above.parent
-    kept = [best]
-    if best.parent is not None:
+    if marked is None:
+        kept = [_with_siblings(best)]
+    else:
+        best = marked
         level = max(best.score * 0.2, 10)
         kept = []
         for part in best.parent.parts:

@@ -181,6 +181,14 @@ def test_wrappers_around_the_article_are_no_side_parts(wrapper, inner):
     assert main_text("<div class=ad>Buy, buy, buy, and buy.</div><article><p>Short.</article>") == "Short."
 
 
+def test_short_parts_beside_the_longest_are_kept():
+    long = "<p>Some text, and more, of the page, and more.</p>" * 9
+    links = "<ul><li><a href=x>Home</a><li><a href=y>All posts</a></ul>"
+    page = f"<body><div>{links}<h1>Title</h1>By <b>A. Writer</b><div>{long}</div><p>Short.</p><a href=z>Next</a><div><p>The end.</p></div></div>"
+    lines = main_text(page).split("\n")
+    assert lines == ["Title", "By A. Writer", *["Some text, and more, of the page, and more."] * 9, "Short.", "The end."]
+
+
 def test_archive_round_trip(spark):
     same = "<p>é</p>" * 40
     pages = [(5, "http://x/ a\r\nb", same), (3, None, same), (9, "u", "short"), (10, "u", "short"), (11, "u", None), (12, "u", "x" * 3_000_000)]
