@@ -12,6 +12,7 @@ response, and the others are revisits that refer to it.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -179,7 +180,11 @@ def write_bundles(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> D
 
 
 def read_bundles(index: DataFrame) -> DataFrame:
-    """Every record of the bundles in an index: its headers as columns, and the ``payload``, null for revisits."""
+    """Every record of the bundles in an index: its headers as columns, and the ``payload``, null for revisits.
+
+    ``payload_digest`` and ``payload_bytes`` of responses are taken from the
+    payload as read, so they show damage; those of revisits are from the headers.
+    """
     spark = index.sparkSession
     bundles = index.select("bundle").distinct()
 
@@ -199,14 +204,19 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 while at < len(frame):
                     headers, block, at = parse_record(frame, at)
                     http, _, payload = block.partition(b"\r\n\r\n")
+                    if headers["WARC-Type"] == "response":
+                        digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
+                    else:
+                        digest, size = headers["WARC-Payload-Digest"].removeprefix("sha256:"), int(http.rpartition(b"Content-Length: ")[2])
+                        payload = None
                     rows.append((
                         number(headers["WARC-Record-ID"]),
                         headers["WARC-Target-URI"],
                         headers["WARC-Type"],
-                        headers["WARC-Payload-Digest"].removeprefix("sha256:"),
-                        int(http.rpartition(b"Content-Length: ")[2]),
+                        digest,
+                        size,
                         number(headers.get("WARC-Refers-To")),
-                        payload if headers["WARC-Type"] == "response" else None,
+                        payload,
                     ))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 

@@ -21,7 +21,7 @@ from adfunnel.llm.similar_sets import similar_groups
 from adfunnel.llm.site_quality import judge, learn
 from adfunnel.llm.storage import open_input
 from adfunnel.llm.tokens import WordTokenizer
-from adfunnel.llm.warc import parse_record, read_bundles, read_frame, write_bundles
+from adfunnel.llm.warc import BundleWriter, parse_record, read_bundles, read_frame, write_bundles
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -205,6 +205,17 @@ def test_archive_round_trip(spark):
     assert headers["WARC-Record-ID"] == "<urn:page:9>" and block.endswith(b"short")
 
 
+def test_archive_shows_damaged_payloads(spark, tmp_path):
+    index = write_bundles(spark.createDataFrame([(9, "u", "short")], "page_id long, url string, html string"))
+    row = index.first()
+    # Made-up damage: one letter of the payload is changed, and the headers are not.
+    frame = read_frame(row.bundle, row.frame_offset, row.frame_bytes).replace(b"short", b"shirt")
+    bundle = BundleWriter(f"file://{tmp_path}/damaged.warc.zst")
+    rows = [*bundle.add(9, frame), *bundle.close()]
+    found = read_bundles(spark.createDataFrame(rows, index.schema)).first()
+    assert (found.payload, found.payload_digest) == (b"shirt", hashlib.sha256(b"shirt").hexdigest())
+
+
 def test_shards_are_even_and_stable(docs):
     shards = [f"s{k}" for k in range(10)]
     before, after = lookup_table(shards, 10_007), lookup_table(shards[:-1], 10_007)
