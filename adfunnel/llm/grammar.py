@@ -2,7 +2,7 @@
 
 Ids are kept in shards.  Within a shard, frequent pairs of neighbouring symbols
 are replaced by new symbols, again and again (Larsson and Moffat's Re-Pair,
-many pairs a round).  A shard stores its rules, how many ids each new symbol
+many pairs a round), until no pair is frequent.  A shard stores its rules, how many ids each new symbol
 expands to, and where each document starts, so any span of a document is
 decoded without its neighbours.
 
@@ -32,7 +32,8 @@ from adfunnel.llm.words import pieces
 HEADER = struct.Struct("<4sIIIQQ")
 MAGIC = b"TKGR"
 
-ROUNDS = 3
+# The first rounds take the most frequent pairs, found without sorting.
+QUICK_ROUNDS = 3
 RULES_A_ROUND = 8192
 LEAST_REPEATS = 8
 BINS = 20
@@ -59,11 +60,49 @@ def _replace_pairs(symbols: np.ndarray, opens: np.ndarray, new: int) -> tuple[np
     number = np.zeros(1 << BINS, dtype=np.uint32)
     number[rules] = new + np.arange(len(rules), dtype=np.uint32)
     at = at[exact[bins[at]] >= LEAST_REPEATS]
+    return *_put(symbols, opens, at, number[bins[at]]), pairs[rules]
+
+
+def _put(symbols: np.ndarray, opens: np.ndarray, at: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put a new symbol in place of each pair that starts at ``at``."""
     symbols = symbols.copy()
-    symbols[at] = number[bins[at]]
+    symbols[at] = new
     kept = np.ones(len(symbols), dtype=bool)
     kept[at + 1] = False
-    return symbols[kept], opens[kept], pairs[rules]
+    return symbols[kept], opens[kept]
+
+
+def _every_other(at: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which positions to keep so that no equal values are neighbours."""
+    starts = (np.diff(at, prepend=-2) != 1) | np.append(True, values[1:] != values[:-1])
+    return (at - at[starts][np.cumsum(starts) - 1]) % 2 == 0
+
+
+def _replace_left_pairs(symbols: np.ndarray, opens: np.ndarray, new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_replace_pairs``, but with exact counts: it finds no pair only if none is frequent."""
+    keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    bins = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BINS)).astype(np.int64)
+    at = np.flatnonzero((np.bincount(bins, minlength=1 << BINS) >= LEAST_REPEATS)[bins] & ~opens[1:])
+    if len(at):
+        at = at[_every_other(at, keys[at])]
+    pairs, which, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
+    frequent = counts[which] >= LEAST_REPEATS
+    at, which = at[frequent], which[frequent]
+    if not len(at):
+        return symbols, opens, pairs[:0]
+    # Of pairs that overlap, the more frequent one is replaced, so the most frequent pair always is.
+    rank = np.empty(len(pairs), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(pairs))
+    own, touch = rank[which], np.diff(at) == 1
+    wins = np.ones(len(at), dtype=bool)
+    wins[1:] &= ~touch | (own[1:] > own[:-1])
+    wins[:-1] &= ~touch | (own[:-1] > own[1:])
+    at, which = at[wins], which[wins]
+    rules = np.flatnonzero(np.bincount(which, minlength=len(pairs)) >= LEAST_REPEATS)
+    number = np.zeros(len(pairs), dtype=np.uint32)
+    number[rules] = new + np.arange(len(rules), dtype=np.uint32)
+    taken = number[which] > 0
+    return *_put(symbols, opens, at[taken], number[which[taken]]), pairs[rules]
 
 
 def compress(doc_ids: np.ndarray, ids: np.ndarray, first: np.ndarray) -> bytes:
@@ -71,13 +110,12 @@ def compress(doc_ids: np.ndarray, ids: np.ndarray, first: np.ndarray) -> bytes:
     new = base = int(ids.max()) + 1
     symbols, opens, rules = ids.astype(np.uint32), np.zeros(len(ids), dtype=bool), []
     opens[first[:-1]] = True
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        symbols, opens, found = _replace_pairs(symbols, opens, new)
+    while len(symbols) > 1:
+        replace = _replace_pairs if len(rules) < QUICK_ROUNDS else _replace_left_pairs
+        symbols, opens, found = replace(symbols, opens, new)
         rules.append(found)
         new += len(found)
-        if not len(found):
+        if not len(found) and replace is _replace_left_pairs:
             break
     pairs = np.concatenate([*rules, np.empty(0, dtype=np.uint64)])
     pairs = np.stack([pairs >> np.uint64(32), pairs & np.uint64(2**32 - 1)], axis=1).astype("<u4")

@@ -1,9 +1,11 @@
 """Each corpus operator against a brute-force version or an exact round trip, odd rows included."""
 
 import hashlib
+import io
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm.article import extract_articles, main_text
 from adfunnel.llm.decision_list import apply_rules, learn_rules, with_statistics
 from adfunnel.llm.decontaminate import find_leaks
-from adfunnel.llm.grammar import Shard, read_token_files, write_token_files
+from adfunnel.llm.grammar import Shard, compress, read_token_files, write_token_files
 from adfunnel.llm.packing import Limits, pack_texts
 from adfunnel.llm.passages import drop_repeated_passages
 from adfunnel.llm.sharding import lookup_table, place
@@ -65,6 +67,20 @@ def test_token_files_round_trip(docs, ids):
     assert read_token_files(write_token_files(docs.limit(0), TOKENIZER, 2)).count() == 0
 
 
+def test_no_frequent_pair_is_left_in_a_shard():
+    rng = random.Random(7)
+    phrases = [[rng.randrange(500) for _ in range(40)] for _ in range(30)]
+    texts = [[5] * 3000] + [[i for _ in range(9) for i in rng.choice(phrases)] + [rng.randrange(500)] for _ in range(60)]
+    first = np.cumsum([0, *map(len, texts)])
+    shard = Shard(io.BytesIO(compress(np.arange(len(texts)), np.concatenate(texts), first)))
+    assert shard.all_ids().tolist() == [i for text in texts for i in text]
+    pairs = Counter()
+    for a, b in zip(shard.symbol_at, shard.symbol_at[1:]):
+        symbols = shard._symbols(int(a), int(b)).tolist()
+        pairs.update(zip(symbols, symbols[1:]))
+    assert max(n for (a, b), n in pairs.items() if a != b) < 8 and shard.symbol_at[1] < 20
+
+
 def test_packing_places_every_id_once_within_limits(docs, ids):
     limits = Limits(tokens=64, segments=3, loss_tokens=64)
     rows = pack_texts(docs.coalesce(1), TOKENIZER, 1, limits).orderBy("sequence_id", "offset").collect()
