@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-# A number that is the value of a key; the first group is all before it.
-_NUMBER = r'\G((?:[^"]++|' + _JSON_STRING + r")*?" + _JSON_STRING + r"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)"
+# A number that is the value of a key; the first group is all before it.  Strings
+# are passed as long as they are not the key of a number, which needs no way back.
+_NUMBER = (
+    r'\G((?:[^"]++|' + _JSON_STRING + r"(?!\s*+:\s*+-?[0-9]))*+" + _JSON_STRING + r"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)"
+)
 
 
 def _col(c: Column | str) -> Column:

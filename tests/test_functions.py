@@ -120,3 +120,17 @@ def test_payload_values(spark):
     assert {r.exts: (r.a, r.b) for r in rows.collect()} == cases
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_payloads_with_many_keys_and_strings(spark):
+    import json
+
+    from adfunnel.functions.payload import with_payload_values
+
+    # Made-up payloads, far longer than usual ones.
+    many = json.dumps({**{f"k{i}": i if i % 2 else str(i) for i in range(20_000)}, "a": 1.50})
+    listed = json.dumps({"list": ["x: 1"] * 20_000, "a": "last"})
+    cases = [(many, "1.5"), (listed, "last"), ('{"b":"\\": 5","a":007e}', None), ('{"b":"\\": 5", "a" : -5.0}', "-5.0"), ('{"b":": 5","a":6}', "6")]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "n int, exts string")
+    got = {r.n: r.a for r in with_payload_values(rows, ["a"]).collect()}
+    assert got == {k: want for k, (_, want) in enumerate(cases)}
