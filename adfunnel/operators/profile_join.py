@@ -10,16 +10,17 @@ counts.  The result equals counting the raw pairs.
 
 A session can still have thousands of distinct dimension combinations on both
 sides, and their product lands where the session does.  Each session is
-therefore split by the size of its product: its event counts are spread over
-as many parts as it needs by a hash of their dimensions, and its customer
-counts are repeated once per part.
+therefore split by the size of its product: the counts of the side with more
+of them are spread over as many parts as the product needs, and those of the
+other side are repeated once per part.  There are never more parts than counts
+to spread, so the repeated rows stay below the joined ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.model import SESSION
@@ -40,15 +41,51 @@ def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str |
     )
 
 
-def pair_up(e: DataFrame, c: DataFrame, event_dims: Sequence[str], part_rows: int = PART_ROWS) -> DataFrame:
-    """Join event counts ``e`` and customer counts ``c`` on the session, in parts of about ``part_rows`` rows."""
-    products = e.groupBy(SESSION).agg(count_rows().alias("_ne")).join(c.groupBy(SESSION).agg(count_rows().alias("_nc")), SESSION)
-    parts = F.ceil(F.col("_ne") * F.col("_nc") / F.lit(part_rows)).cast("int")
-    split = products.select(SESSION, parts.alias("_parts")).where(F.col("_parts") > 1)
-    n = F.coalesce("_parts", F.lit(1))
-    e = e.join(split, SESSION, "left").withColumn("_part", F.pmod(F.xxhash64(SESSION, *event_dims), n).cast("int"))
-    c = c.join(split, SESSION, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1)))
-    return e.drop("_parts").join(c.drop("_parts"), [SESSION, "_part"])
+def split_sessions(e: DataFrame, c: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Sessions whose product needs more than one part: their number of ``_parts``, and whether events are spread.
+
+    ``e`` and ``c`` have count columns ``_e`` and ``_c``.  Reading these keeps
+    the columns of both aggregates as the join needs them, so that Spark reuses
+    their shuffles and reads neither input twice.
+    """
+    events = e.groupBy(SESSION).agg(F.count_if(F.col("_e") > 0).alias("_ne"))
+    customers = c.groupBy(SESSION).agg(F.count_if(F.col("_c") > 0).alias("_nc"))
+    needed = F.ceil(F.col("_ne") * F.col("_nc") / F.lit(part_rows))
+    return (
+        events.join(customers, SESSION)
+        .select(
+            SESSION,
+            F.least(needed, F.greatest("_ne", "_nc")).cast("int").alias("_parts"),
+            (F.col("_ne") >= F.col("_nc")).alias("_spread_events"),
+        )
+        .where("_parts > 1")
+    )
+
+
+def _in_parts(counts: DataFrame, split: DataFrame, dims: Sequence[str], spread: Column) -> DataFrame:
+    """``counts`` with the ``_part`` each row belongs to; rows of a side that is not spread are in all parts."""
+    own = F.pmod(F.xxhash64(SESSION, *dims), F.col("_parts")).cast("int")
+    parts = (
+        F.when(F.col("_parts").isNull(), F.array(F.lit(0)))
+        .when(spread, F.array(own))
+        .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
+    )
+    return counts.join(split, SESSION, "left").withColumn("_part", F.explode(parts)).drop("_parts", "_spread_events")
+
+
+def pair_up(
+    e: DataFrame, c: DataFrame, event_dims: Sequence[str], profile_dims: Sequence[str], part_rows: int = PART_ROWS
+) -> DataFrame:
+    """Join event counts ``e`` and customer counts ``c`` on the session, in parts of about ``part_rows`` rows.
+
+    The parts are dealt to a fixed number of tasks.  Adaptive execution would
+    merge these, as it sees the small counts and not the rows they make.
+    """
+    split = split_sessions(e, c, part_rows)
+    tasks = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = _in_parts(e, split, event_dims, F.col("_spread_events")).repartition(tasks, SESSION, "_part")
+    c = _in_parts(c, split, profile_dims, ~F.col("_spread_events"))
+    return e.join(c, [SESSION, "_part"])
 
 
 def profile_pair_counts(
@@ -72,7 +109,7 @@ def profile_pair_counts(
     """
     e = session_counts(events, event_dims, "_e")
     c = session_counts(customers, profile_dims, "_c", customer_weight)
-    pairs = pair_up(e, c, event_dims, part_rows)
+    pairs = pair_up(e, c, event_dims, profile_dims, part_rows)
     return pairs.groupBy(*event_dims, *profile_dims).agg(
         F.sum(F.col("_e") * F.col("_c")).cast("bigint").alias(name)
     )

@@ -75,3 +75,22 @@ def test_split_sessions_give_the_same_pairs(spark):
     plain = profile_pair_counts(*args, part_rows=10**12)
     salted = profile_pair_counts(*args, part_rows=5)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_splitting_a_session_repeats_few_rows(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.profile_join import PART_ROWS, pair_up, profile_pair_counts, split_sessions
+
+    # Made-up sessions: few events with many customer groups, the reverse, and a plain one.
+    sizes = {"wide": (2, 5000), "tall": (3000, 3), "both": (700, 900), "plain": (2, 2)}
+    made = [spark.createDataFrame([(s, i) for s, n in sizes.items() for i in range(n[k])], f"release_session string, {d} int") for k, d in enumerate("ab")]
+    e, c = (df.groupBy(*df.columns).agg(F.count("*").alias(n)) for df, n in zip(made, ("_e", "_c")))
+    for part_rows in (1, 100, PART_ROWS):
+        for r in split_sessions(e, c, part_rows).collect():
+            few, many = sorted(sizes[r.release_session])
+            assert r._parts <= many and r._parts <= few * many / part_rows + 1
+            assert r._spread_events == (sizes[r.release_session][0] == many)
+        assert pair_up(e, c, ["a"], ["b"], part_rows).count() == sum(a * b for a, b in sizes.values())
+    pairs = profile_pair_counts(*made, ["a"], ["b"], "n", part_rows=100)
+    assert pairs.agg(F.sum("n")).first()[0] == sum(a * b for a, b in sizes.values())
