@@ -11,6 +11,7 @@ from adfunnel.llm.article import extract_articles
 from adfunnel.llm.decontaminate import find_leaks
 from adfunnel.llm.decision_list import apply_rules, learn_rules, with_statistics
 from adfunnel.llm.grammar import read_token_files, write_token_files
+from adfunnel.llm.lines import drop_repeated_lines
 from adfunnel.llm.packing import pack_texts
 from adfunnel.llm.sharding import place
 from adfunnel.llm.passages import drop_repeated_passages
@@ -84,3 +85,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents grouped by links between texts that share at least 85% of their four-word shingles."""
     return similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that earlier documents have: line counts, and a digest of the text that is left."""
+    left = drop_repeated_lines(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
