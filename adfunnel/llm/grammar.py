@@ -32,8 +32,8 @@ from adfunnel.llm.words import pieces
 HEADER = struct.Struct("<4sIIIQQ")
 MAGIC = b"TKGR"
 
-# The first rounds take the most frequent pairs, found without sorting.
-QUICK_ROUNDS = 3
+# The first round takes the most frequent pairs, found without sorting.
+QUICK_ROUNDS = 1
 RULES_A_ROUND = 8192
 LEAST_REPEATS = 8
 BINS = 20
