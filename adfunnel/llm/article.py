@@ -1,9 +1,9 @@
 """The main text of web pages, found by scoring the tree of their elements.
 
 Paragraphs pass points for their length and commas up to their ancestors, less
-for the share of their text that is links.  The best container is kept with all
-that stands beside it, lists of links excepted.  If the page marks its article,
-only siblings that read like it are kept.  Parts that are never article text,
+for the share of their text that is links.  The best container, or the marked
+article around it, is kept with all that stands beside it, lists of links
+excepted.  Parts that are never article text,
 such as menus, forms and comments, are left out by their tag, role or class.
 A form or a class does not count where it is around the article itself.
 """
@@ -11,6 +11,7 @@ A form or a class does not count where it is around the article itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -49,7 +50,8 @@ ANSWERS = re.compile(r"comment|disqus|replies|respond", re.IGNORECASE)
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)",
+    # A quote opens a value only after an equals sign.
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$))|[^>])*+)(?:>|$)",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -66,6 +68,8 @@ class Node:
     tag: str
     parent: Node | None = None
     aside: bool = False
+    # Whether it is, or is inside, an article or the main element.
+    article: bool = False
     # If not 0, the element looks like a side part, unless those inside it have more than this share of the page's points.
     doubt: float = 0.0
     parts: list = field(default_factory=list)
@@ -117,7 +121,14 @@ def parse(html: str) -> list[Node]:
     """All block elements in page order, the root first; missing and stray end tags are tolerated."""
     node = root = Node("html")
     nodes, at, links = [root], 0, 0
-    articles = 0
+    # How many elements of each tag are open, so that none is searched for in vain.
+    opened = Counter()
+
+    def leave(to: Node) -> None:
+        nonlocal node
+        while node is not to:
+            opened[node.tag] -= 1
+            node = node.parent
 
     def add(text: str) -> None:
         node.parts.append(Link(text) if links else text)
@@ -143,29 +154,28 @@ def parse(html: str) -> list[Node]:
             links = 0 if found["close"] else 1
         elif tag in BLOCKS:
             if found["close"]:
-                above = node
-                while above is not root and above.tag != tag:
-                    above = above.parent
-                if above is not root:
-                    node, links = above.parent, 0
+                if opened[tag]:
+                    above = node
+                    while above.tag != tag:
+                        above = above.parent
+                    leave(above.parent)
+                    links = 0
                 continue
             if node.tag == "p":
-                node = node.parent
-            elif tag in CLOSES:
+                leave(node.parent)
+            elif tag in CLOSES and any(opened[t] for t in CLOSES[tag]):
                 above = node
                 while above is not root and above.tag not in CONTAINERS[tag] and above.tag not in CLOSES[tag]:
                     above = above.parent
                 if above.tag in CLOSES[tag]:
-                    node = above.parent
+                    leave(above.parent)
                     if tag == "tr" and node.tag == "tr":
-                        node = node.parent
+                        leave(node.parent)
             if tag in ("html", "body"):
                 continue
-            above, inside = node, False
-            while above is not None and not inside:
-                inside, above = above.tag in ("article", "main"), above.parent
-            aside, doubt = _side(tag, found["rest"], inside)
-            child = Node(tag, node, node.aside or aside, doubt)
+            aside, doubt = _side(tag, found["rest"], node.article)
+            child = Node(tag, node, node.aside or aside, node.article or tag in ("article", "main"), doubt)
+            opened[tag] += 1
             node.parts.append(child)
             nodes.append(child)
             node = child
@@ -198,8 +208,10 @@ def _settle_doubts(nodes: list[Node]) -> None:
         if node.parent is not None and not node.doubt:
             node.parent.held += node.held + node.points
     longest = max((n for n in marked if n.tag == "article"), key=lambda n: n.held + n.points, default=None)
+    cleared = set()
     for node in [longest, *(n for n in marked if n.tag == "main")]:
-        while node is not None:
+        while node is not None and node not in cleared:
+            cleared.add(node)
             node.doubt, node = 0.0, node.parent
     for node in nodes:
         node.aside = node.aside or node.doubt > 0 or node.parent is not None and node.parent.aside
@@ -253,23 +265,12 @@ def main_text(html: str | None) -> str:
     best = max(nodes, key=lambda n: n.score)
     if best.score <= 0:
         return ""
-    above, marked = best, None
+    above = best
     while above is not None:
-        marked = above if above.tag in ("article", "main") else marked
+        # A marked article counts as a whole.
+        best = above if above.tag in ("article", "main") else best
         above = above.parent
-    if marked is None:
-        kept = [_with_siblings(best)]
-    else:
-        best = marked
-        level = max(best.score * 0.2, 10)
-        kept = []
-        for part in best.parent.parts:
-            if isinstance(part, Node) and not part.aside:
-                text = sum(len(p) for p in part.parts if isinstance(p, str))
-                reads = part.tag == "p" and text > 80 and part.linked < 0.25 * text
-                if part is best or part.score >= level or reads:
-                    kept.append(part)
-    return "\n".join(run for node in kept for run in node.runs())
+    return "\n".join(_with_siblings(best).runs())
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -205,6 +206,20 @@ def test_short_parts_beside_the_longest_are_kept():
     assert lines == ["Title", "By A. Writer", *["Some text, and more, of the page, and more."] * 9, "Short.", "The end."]
 
 
+def test_all_parts_of_a_marked_article_are_kept():
+    assert main_text("<article><p class=it's>Some text, of the page.</p><p title='a > b'>More.</p></article>") == "Some text, of the page.\nMore."
+    links = "<ul><li><a href=x>Home</a><li><a href=y>All posts</a></ul>"
+    page = f"<body><h1>Title</h1>{links}<article><p>Some text, and more, of the page.</article><article><p>Short.</article><p>The end."
+    assert main_text(page) == "Title\nSome text, and more, of the page.\nShort.\nThe end."
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<main>", "<li>", "<div><p>x", "<article></p>"])
+def test_broken_nesting_takes_no_long_time(opening):
+    start = time.process_time()
+    assert main_text(opening * 100_000 + "The text, at last.").endswith("The text, at last.")
+    assert time.process_time() - start < 30
+
+
 def test_archive_round_trip(spark):
     same = "<p>é</p>" * 40
     pages = [(5, "http://x/ a\r\nb", same), (3, None, same), (9, "u", "short"), (10, "u", "short"), (11, "u", None), (12, "u", "x" * 3_000_000)]
