@@ -262,8 +262,10 @@ def main_text(html: str | None) -> str:
     nodes = parse(html or "")
     _settle_doubts(nodes)
     _pass_points(nodes)
-    best = max(nodes, key=lambda n: n.score)
-    if best.score <= 0:
+    # If the page marks an article with any text, the best container lies inside.
+    inside = [n for n in nodes if n.article and not n.aside and n.score + n.points > 0]
+    best = max(inside or nodes, key=lambda n: n.score)
+    if not inside and best.score <= 0:
         return ""
     above = best
     while above is not None:
