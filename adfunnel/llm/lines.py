@@ -4,8 +4,8 @@ Digests of all lines are range-partitioned and sorted by digest, document and
 place, so a task streams through them and knows the first document with a line
 when it meets the others.  Ranges are cut by document too, so that a line in a
 third of all documents is spread over many tasks; only the first document of a
-range's first line has to be compared with the ranges before.  Texts stay where
-they are: what comes back is a compressed bitmap of kept lines per document.
+range's first line has to be compared with the ranges before.  What comes back
+is no text, but a compressed bitmap of kept lines per document.
 """
 
 from __future__ import annotations
@@ -131,5 +131,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(lines), pa.array(dropped)]
             yield pa.record_batch(columns, names=["doc_id", "text", "n_lines", "n_dropped"])
 
-    joined = docs.join(stage(kept_lines(docs, least), "kept-lines"), ["doc_id", "copy"], "left")
+    # Texts meet their bitmaps in a shuffle at every size, so that disk use grows with the input alone.
+    keeps = stage(kept_lines(docs, least), "kept-lines").hint("merge")
+    joined = docs.join(keeps, ["doc_id", "copy"], "left")
     return joined.select("doc_id", "text", "keep").mapInArrow(apply, "doc_id long, text string, n_lines long, n_dropped long")
