@@ -126,12 +126,37 @@ def test_passages_of_earlier_documents_are_cut(spark, docs):
 def test_phrases_of_many_earlier_documents_are_no_passage(spark):
     rng = random.Random(6)
     text = words(rng, 80).split()
-    # Every 14 words in a row stand in some earlier document, 15 in none.
+    # Every 14 words in a row stand in some earlier document, and 15 in none.
     texts = [(k, f"{words(rng, 5)} {' '.join(text[k : k + 14])} {words(rng, 5)}") for k in range(67)]
     rows = drop_repeated_passages(spark.createDataFrame([*texts, (100, " ".join(text)), (101, " ".join(text))], "doc_id long, text string"))
     assert {r.doc_id: (r.text, r.words_removed) for r in rows.where("doc_id >= 100").collect()} == {100: (" ".join(text), 0), 101: ("", 80)}
 
 
+def test_cut_words_equal_brute_force(spark):
+    rng = random.Random(10)
+    passages = [words(rng, n).split() for n in (60, 64, 70, 90, 23, 20)]
+    texts = []
+    for k in range(120):
+        parts = [words(rng, rng.randint(0, 60)).split()]
+        for passage in rng.sample(passages, 2):
+            parts += [passage, words(rng, rng.randint(1, 60)).split()]
+        texts.append((k, [w for part in parts for w in part]))
+    # Two texts with one id count as one document.
+    texts += [(7, texts[50][1]), (7, texts[3][1][:5])]
+    got = drop_repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in texts], "doc_id long, text string")).collect()
+    assert len(got) == len(texts)
+    found = {(r.doc_id, r.words_removed, len(r.text.split())) for r in got}
+    earlier = {}
+    for k, text in sorted(texts):
+        for at in range(len(text) - 23):
+            earlier.setdefault(tuple(text[at : at + 24]), k)
+    for k, text in texts:
+        # Words in any 24 in a row that an earlier document has: only these may go, and most of long passages do.
+        old = {at + i for at in range(len(text) - 23) if earlier[tuple(text[at : at + 24])] < k for i in range(24)}
+        removed = next(n for i, n, left in found if i == k and n + left == len(text))
+        assert removed <= len(old) and (removed >= 0.45 * len(old) or len(old) < 55)
+
+
 def test_similar_groups_equal_brute_force(spark, docs):
     rng = random.Random(3)
     texts = [(i, t) for i, t in enumerate(ODD)]
