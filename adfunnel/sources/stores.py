@@ -45,17 +45,20 @@ class FolderTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
     def exists(self, name: str) -> bool:
-        return table_exists(self.spark, f"{self.folder}/{name}")
+        return table_exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}", schema)
+        return read_table(self.spark, self.path(name), schema)
 
     def replace_days(self, df: DataFrame, name: str, schema: T.StructType, days: Sequence[str]) -> None:
-        write_day_partitions(df, f"{self.folder}/{name}", schema, "overwrite", days=days, cache_for_day_check=True)
+        write_day_partitions(df, self.path(name), schema, "overwrite", days=days, cache_for_day_check=True)
 
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(f"{self.folder}/{name}")
+        df.write.mode("append").parquet(self.path(name))
 
 
 @contextmanager
