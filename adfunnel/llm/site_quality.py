@@ -163,8 +163,8 @@ def _logit(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def _prior_weight(groups: DataFrame, prior: str) -> float:
-    """How many documents the prior counts for: many if groups differ by chance alone, few if they truly differ.
+def _prior_weight(groups: DataFrame, prior: str) -> float | None:
+    """How many documents the prior counts for: few if groups truly differ, and None if they differ by chance alone.
 
     The method of moments for beta-binomial shares.
     """
@@ -175,12 +175,8 @@ def _prior_weight(groups: DataFrame, prior: str) -> float:
         (F.sum(F.col("n") * noise) / F.sum("n")).alias("noise"),
     ).first()
     if not row.docs or row.excess <= 0 or not row.noise:
-        return MOST_PRIOR
-    return min(max(row.noise * row.docs / row.excess - 1, 1.0), MOST_PRIOR)
-
-
-# The prior's weight where groups do not differ measurably.
-MOST_PRIOR = 1e6
+        return None
+    return max(row.noise * row.docs / row.excess - 1, 1.0)
 
 
 def judge(docs: DataFrame, model: TextModel, levels: list[str]) -> DataFrame:
@@ -210,6 +206,10 @@ def judge(docs: DataFrame, model: TextModel, levels: list[str]) -> DataFrame:
             same = [groups[c].eqNullSafe(above[c]) for c in names[:-1]]
             shrunk = groups.join(above, same).select(*(groups[c] for c in names), groups.unfit, groups.n, above.share.alias("prior"))
         weight = _prior_weight(shrunk, "prior")
+        if weight is None:
+            # These groups say nothing that the prior does not.
+            above = shrunk.select(*names, F.col("prior").alias("share"))
+            continue
         above = shrunk.select(*names, ((F.col("unfit") + weight * F.col("prior")) / (F.col("n") + weight)).alias("share"))
         here = groups.select(*(F.col(c).alias(f"_{c}") for c in names), F.col("unfit").alias(f"_unfit{depth}"), F.col("n").alias(f"_n{depth}"))
         judged = judged.join(here, [judged[c].eqNullSafe(here[f"_{c}"]) for c in names], "left").drop(*(f"_{c}" for c in names))
