@@ -27,6 +27,9 @@ from adfunnel.llm.words import BYTE_VALUES, LOWER, SEPARATORS, mix, pieces, powe
 # Labelled documents that the classifier learns from, at most.
 TRAINING_DOCS = 10_000
 
+# Bytes of text that a worker takes features from at once; it holds about eighty times as much meanwhile.
+FEATURE_BYTES = 1 << 20
+
 # Terms are hashed to so many bits.
 TERM_BITS = 20
 BEGINNING = 6
@@ -133,7 +136,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Text
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", FEATURE_BYTES):
             terms, first, shares = document_features(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(terms, pa.int32()))
             by_text = pa.ListArray.from_arrays(pa.array(range(0, shares.size + 1, 3), pa.int32()), pa.array(shares.ravel()))
@@ -150,7 +153,7 @@ def score_texts(docs: DataFrame, model: TextModel, levels: list[str]) -> DataFra
     names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", FEATURE_BYTES):
             log_odds = pa.array(shared.value.log_odds(batch.column("text")))
             yield pa.record_batch([*batch.columns[:-1], log_odds], names=names)
 
