@@ -1,16 +1,14 @@
 """Structured Streaming versions of the detail tables and running marts.
 
-The raw log is read as a stream of Parquet files.  Three sink patterns are
-used, each exactly-once across restarts from the checkpoint:
+The raw log is read as a stream of Parquet files.  Two sink patterns are used,
+each exactly-once across restarts from the checkpoint:
 
 * Append-only detail streams write through Spark's file sink, whose commit
   log makes every micro-batch land once.
-* Small running aggregates (per day and stage, per hour, per day and source)
-  use Spark's streaming aggregation in complete mode; each micro-batch
-  overwrites the result table with the full, current aggregate.
-* Large or non-standard state (per-session state, distinct people, profile
-  joins that must match rows arriving in any order) is kept as tables written
-  from ``foreachBatch`` into a ``batch_id=N`` partition.  Re-running a batch
-  after a failure overwrites exactly its own partition, so nothing is lost or
-  counted twice; results are merged from the partitions when read.
+* Everything that changes as rows arrive (running counts, per-session state,
+  distinct people, profile joins, device visits) is kept in tables that each
+  micro-batch adds a part to (``core.BatchTable``).  A batch that runs again
+  after a failure replaces exactly its own part, so nothing is lost or counted
+  twice.  Parts are merged as they pile up, so a batch costs the same after a
+  year as on the first day, apart from the state that its own rows touch.
 """

@@ -6,10 +6,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.jobs import inputs
 from adfunnel.jobs import streams as js
+from adfunnel.model import LOG_SCHEMA
 from adfunnel.streaming import jobs as s
+from adfunnel.streaming.core import BatchTable
 from tests.helpers import assert_same_rows, data_dir, duck
 
 SCALE = "sf0.01"
@@ -87,6 +90,49 @@ def test_stream_final_state_after_restart(spark, split_log, tmp_path, name):
     assert_same_rows(got, duck(d).sql(sql).df())
 
 
+def test_parts_cover_each_batch_once_and_stay_few():
+    for end in [*range(700), 10**6]:
+        parts = BatchTable.parts(end)
+        assert [b for b, _ in parts[1:]] == [e for _, e in parts[:-1]]
+        assert not end or (parts[0][0], parts[-1][1]) == (0, end)
+        assert len(parts) <= 7 * 7
+
+
+def test_many_batches_are_read_as_few_parts(spark, tmp_path):
+    def added(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = BatchTable(spark, str(tmp_path / "t"), T.StructType.fromDDL("k string, n bigint"), added)
+    assert table.read().count() == 0
+    for batch in range(18):
+        rows = spark.createDataFrame([("a", 1), (None, batch)], "k string, n bigint").coalesce(1)
+        # Every third batch is stopped after its write and run again.
+        for _ in range(2 if batch % 3 == 0 or batch == 7 else 1):
+            table.write(rows, batch)
+        assert {r.k: r.n for r in table.read().collect()} == {"a": batch + 1, None: batch * (batch + 1) // 2}
+    assert len(table.before(18).inputFiles()) <= 2 * 2 + 2
+    assert {r.k: r.n for r in table.batch(17).collect()} == {"a": 1, None: 17}
+
+
+def test_watermark_keeps_every_exposure_that_is_on_time(spark, tmp_path):
+    """Made-up exposures, every ten minutes of a day, arrive in order; one comes far too late, one has a wrong day."""
+    start = 1772323200000  # 2026-03-01, midnight UTC
+    incoming = tmp_path / "incoming"
+
+    def arrive(times, day="20260301"):
+        rows = [("s", "03", "1", "1", "feed", "c1", None, t, day) for t in times]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(incoming))
+        return s.stream_hourly_exposures_watermark(spark, str(incoming), str(tmp_path / "out"), str(tmp_path / "ck"))
+
+    for quarter in range(4):
+        # The last time of each quarter is swapped with the first of the next, which is late but in time.
+        arrive([start + (quarter * 36 + k + (k == 35) - (k == 0 and quarter > 0)) * 600_000 for k in range(36)])
+    arrive([start + 60_000])
+    closed = arrive([start], "20260230")
+    found = {(r.window_start - start) // s.HOUR_MS: r.exposures for r in closed.collect()}
+    assert found == {hour: 6 for hour in range(22)}
+
+
 def test_watermarked_hourly_counts_never_exceed_full_counts(spark):
     d = data_dir(SCALE)
     closed = {r.window_start: r.exposures for r in js.stream_hourly_exposures_watermark(spark, d).collect()}
