@@ -16,9 +16,11 @@ from adfunnel.functions.idcard import age_from_idcard, gender_from_idcard
 from adfunnel.functions.payload import with_payload_values
 from adfunnel.jobs import inputs
 from adfunnel.jobs.inputs import AGE_RANGE_SQL, CUSTOMER_DETAIL_SQL, LOG_CUSTOMER_DETAIL_SQL, payload_value_sql
+from adfunnel.jobs.tables import write_and_read_back
 from adfunnel.model import (
     CUSTOMER_PAYLOAD_KEYS,
     DAY,
+    EVENT_SCHEMA,
     REGISTER_PAYLOAD_KEY,
     SESSION,
     STAGE_CLICK,
@@ -41,7 +43,7 @@ from adfunnel.plans import detail, marts
 from adfunnel.plans.mart_schemas import CUSTOMER_CUBE_SCHEMA, CUSTOMER_SOURCES_SCHEMA
 from adfunnel.plans.runs import table_day_counts
 from adfunnel.session import new_run_dir
-from adfunnel.sources.sinks import spread_within_days, write_day_partitions
+from adfunnel.sources.sinks import write_day_partitions
 from adfunnel.sources.tables import scan_projected as project_exprs
 
 # The log day the single-day operators are shown on.
@@ -62,8 +64,9 @@ def scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure detail shuffled so each day lands in at most four even write tasks."""
-    return spread_within_days(detail.exposure_detail(inputs.session_log(spark, data_dir)), 4)
+    """Exposure detail written so that each day has at most four files."""
+    rows = detail.exposure_detail(inputs.session_log(spark, data_dir))
+    return write_and_read_back(spark, rows, "dw_exposure", EVENT_SCHEMA, files_per_day=4)
 
 
 def shared_scan_marts(spark: SparkSession, data_dir: str) -> DataFrame:

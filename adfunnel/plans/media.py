@@ -22,8 +22,9 @@ from adfunnel.operators.metrics import count_rows
 
 PRICE_KEY = "bid_price"
 PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
-# Exact, so that sums do not depend on the order of rows.
+# Exact, so that sums do not depend on the order of rows; only prices with more digits are added up as doubles.
 PRICE_TYPE = "decimal(28,12)"
+FITS_PRICE_TYPE = r"\A0*[0-9]{1,16}(\.[0-9]{1,12}0*)?\z"
 
 
 def bid_costs_daily(log: DataFrame) -> DataFrame:
@@ -36,11 +37,13 @@ def bid_costs_daily(log: DataFrame) -> DataFrame:
     group = [DAY, "sources", "channels"]
     rows = log.where(F.col(STATUS).isin(STAGE_BID, STAGE_CLICK, STAGE_REGISTER)).select(*LOG_SCHEMA.names).distinct()
     bid = F.col(STATUS) == STAGE_BID
-    price = F.when(bid & F.col(PRICE_KEY).rlike(PLAIN_DECIMAL), F.col(PRICE_KEY).try_cast(PRICE_TYPE))
-    per_session = with_payload_values(rows, [PRICE_KEY]).withColumn("price", price).groupBy(*group, SESSION).agg(
+    text = F.when(bid & F.col(PRICE_KEY).rlike(PLAIN_DECIMAL), F.col(PRICE_KEY))
+    fits = text.rlike(FITS_PRICE_TYPE)
+    per_session = with_payload_values(rows, [PRICE_KEY]).withColumn("price", text).groupBy(*group, SESSION).agg(
         F.count_if(bid).alias("bids"),
         F.count_if(bid & F.col("price").isNull()).alias("unpriced"),
-        F.sum("price").alias("value"),
+        F.sum(F.when(fits, text.try_cast(PRICE_TYPE))).alias("value"),
+        F.sum(F.when(~fits, text.cast("double"))).alias("long_value"),
         F.count_if(F.col(STATUS) == STAGE_CLICK).alias("clicks"),
         F.count_if(F.col(STATUS) == STAGE_REGISTER).alias("registrations"),
     )
@@ -50,7 +53,7 @@ def bid_costs_daily(log: DataFrame) -> DataFrame:
         F.sum("bids").alias("bids"),
         won("bids").alias("won_bids"),
         won("unpriced").alias("unpriced_bids"),
-        won("value").cast("double").alias("won_value"),
+        (won("value").cast("double") + won("long_value")).alias("won_value"),
         F.sum("clicks").alias("clicks"),
         F.sum("registrations").alias("registrations"),
     )

@@ -37,6 +37,15 @@ def test_costs_count_copies_once_and_need_plain_prices(spark):
     assert [tuple(r)[3:] for r in got] == [(4, 2, 1, 2.5, 2, 0, 1.25, None)]
 
 
+def test_prices_with_many_digits_count(spark):
+    # Made-up prices, of which the last has too many leading zeros to matter.
+    prices = ["12345678901234567890", "0.00000000000000000025", "0" * 40 + "1.50" + "0" * 40]
+    for price in prices:
+        rows = [_row("s", "02", f'{{"bid_price":"{price}"}}'), _row("s", "03")]
+        got = media.bid_costs_daily(spark.createDataFrame(rows, LOG_SCHEMA)).first()
+        assert (got.won_bids, got.unpriced_bids, got.won_value) == (1, 0, float(price))
+
+
 def test_exposures_add_up(spark):
     log = jobs.inputs.session_log(spark, data_dir("odd"))
     total = media.exposure_frequency_response(log).agg(F.sum(F.col("exposures") * F.col("device_days"))).first()[0]

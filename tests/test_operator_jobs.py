@@ -1,6 +1,7 @@
 """Single-operator jobs against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adfunnel.jobs import operators as o
 from tests.helpers import assert_same_rows, data_dir, duck
@@ -22,3 +23,15 @@ CASES = [
 def test_operator_job_matches_reference_sql(spark, job, sql):
     d = data_dir("odd")
     assert_same_rows(job(spark, d), duck(d).sql(sql).df())
+
+
+def test_each_day_is_written_as_at_most_four_files(spark):
+    # Small shuffle partitions would be written together.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        stored = o.repartition_output(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.unset(setting)
+    files = stored.select("bdp_day", F.input_file_name()).distinct().groupBy("bdp_day").count().collect()
+    assert {r["count"] for r in files} <= {1, 2, 3, 4} and max(r["count"] for r in files) > 1
