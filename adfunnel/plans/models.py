@@ -7,6 +7,7 @@ no data is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -89,13 +90,14 @@ def register_features(log: DataFrame, customers: DataFrame) -> DataFrame:
 def propensity_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
     """Indexed and one-hot categorical features plus numeric ones, into a
     regularised logistic regression."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    # One indexer counts the values of all columns in one pass.
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             maxIter=50)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def fit_and_score(
@@ -104,8 +106,12 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit on sessions whose day is at most ``train_until``, save the model to
     ``model_path``, and score the later sessions (without their labels)."""
-    train = features.where(F.col("session_day") <= train_until)
-    model = propensity_pipeline(categorical, numeric).fit(train)
+    # Features are aggregates of the whole log; fitting reads them several times.
+    train = features.where(F.col("session_day") <= train_until).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = propensity_pipeline(categorical, numeric).fit(train)
+    finally:
+        train.unpersist()
     if model_path is not None:
         model.write().overwrite().save(model_path)
         model = PipelineModel.load(model_path)

@@ -80,7 +80,8 @@ def merge_customer_days(spark: SparkSession, customers: DataFrame, store: str) -
         replaced = {r[0] for r in before.select("bucket").distinct().collect()}
     write_day_partitions(contrib, contrib_path, CONTRIBUTION_SCHEMA, "overwrite", days=days)
     # Buckets are a fixed, small set of integers.
-    touched = sorted(replaced | {r[0] for r in contrib.select("bucket").distinct().collect()})
+    written = read_table(spark, contrib_path, CONTRIBUTION_SCHEMA).where(F.col(DAY).isin(days))
+    touched = sorted(replaced | {r[0] for r in written.select("bucket").distinct().collect()})
     if not touched:
         return
     stored = read_table(spark, contrib_path, CONTRIBUTION_SCHEMA).where(F.col("bucket").isin(touched))

@@ -124,6 +124,16 @@ def _touched_days(tables: Tables, index: DataFrame, days: Sequence[str]) -> dict
     return {cube: [r[DAY] for r in rows if r[STATUS] == code] for cube, code in JOINED.items()}
 
 
+def session_profiles(tables: Tables, events: DataFrame) -> DataFrame:
+    """The profile index of the events' sessions.
+
+    Stored in buckets by session, the index is read in place, and only these
+    rows of it move on.
+    """
+    index = tables.read("profile_index", TABLE_SCHEMAS["profile_index"])
+    return index.join(events.select(SESSION).distinct(), SESSION, "left_semi")
+
+
 def refresh(
     tables: Tables,
     log: DataFrame,
@@ -176,6 +186,10 @@ def refresh(
                 versions.put(cube, marks)
         return index
 
+    def cube(mart: Callable[..., DataFrame], table: str, days: list[str]) -> DataFrame:
+        events = stored(table, days)
+        return mart(events, session_profiles(tables, events), "n")
+
     builders = {
         "dw_customer": lambda d: detail.customer_detail(log, d, as_of_year),
         "dw_exposure": lambda d: detail.exposure_detail(log, d),
@@ -186,9 +200,9 @@ def refresh(
         "dm_customer_sources": lambda d: marts.customer_sources(customers(d)),
         "dm_customer_cube": lambda d: marts.customer_cube(customers(d)),
         "dm_exposure_sources": lambda d: marts.exposure_sources(stored("dw_exposure", d)),
-        "dm_exposure_cube": lambda d: marts.exposure_cube(stored("dw_exposure", d), tables.read("profile_index", TABLE_SCHEMAS["profile_index"]), "n"),
+        "dm_exposure_cube": lambda d: cube(marts.exposure_cube, "dw_exposure", d),
         "dm_register_users": lambda d: marts.register_users(stored("dw_register", d)),
-        "dm_click_cube": lambda d: marts.click_cube(stored("dw_click", d), tables.read("profile_index", TABLE_SCHEMAS["profile_index"]), "n"),
+        "dm_click_cube": lambda d: cube(marts.click_cube, "dw_click", d),
     }
     for table, rows in builders.items():
         build(table, rows, TABLE_SCHEMAS.get(table, SESSION_DAYS_SCHEMA))

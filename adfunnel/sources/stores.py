@@ -6,7 +6,7 @@ name, so that the same run can maintain either.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
@@ -77,10 +77,16 @@ def replacing_days(spark: SparkSession) -> Iterator[None]:
 
 
 class NamedTables:
-    """Tables of one namespace of the catalog; those that exist keep their own column order and storage."""
+    """Tables of one namespace of the catalog; those that exist keep their own column order and storage.
 
-    def __init__(self, spark: SparkSession, namespace: str):
-        self.spark, self.namespace = spark, namespace
+    ``buckets`` names tables that are stored in buckets, each with its column and
+    number.  A join or count by that column then reads the table where it lies,
+    without shuffling it, if there are at least as many buckets as
+    ``spark.sql.shuffle.partitions``.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, buckets: Mapping[str, tuple[str, int]] | None = None):
+        self.spark, self.namespace, self.buckets = spark, namespace, dict(buckets or {})
 
     def name(self, name: str) -> str:
         return ".".join(f"`{part}`" for part in [*self.namespace.split("."), name])
@@ -93,11 +99,15 @@ class NamedTables:
 
     def replace_days(self, df: DataFrame, name: str, schema: T.StructType, days: Sequence[str]) -> None:
         table = self.name(name)
+        column, n = self.buckets.get(name, (DAY, 0))
         if not self.exists(name):
+            clustered = f"CLUSTERED BY (`{column}`) INTO {n} BUCKETS" if n else ""
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{DAY}`)")
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{DAY}`) {clustered}")
         stored = self.spark.table(table)
-        rows = align_to_schema(df, schema).select(stored.columns).hint("rebalance", DAY)
+        rows = align_to_schema(df, schema).select(stored.columns)
+        # Shuffled like the buckets, each is written as one file a day.
+        rows = rows.repartition(n, column) if n else rows.hint("rebalance", DAY)
         # Both lists have one entry a day at most.
         held = {r[0] for r in stored.where(F.col(DAY).isin(list(days))).select(DAY).distinct().collect()} if days else set()
         if held:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfunnel.model import ALL_TABLES, CUSTOMER_SCHEMA, LOG_SCHEMA
+from adfunnel.model import ALL_TABLES, CUSTOMER_SCHEMA, EVENT_SCHEMA, LOG_SCHEMA, SESSION
 from adfunnel.plans import warehouse
 from adfunnel.plans.runs import TABLE_SCHEMAS
+from adfunnel.plans.sql_functions import register_mart_functions
 from adfunnel.sources.stores import FolderTables, NamedTables
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()), T.StructField("bdp_day", T.StringType())])
@@ -28,14 +29,14 @@ def new_tables(spark, kind, folder):
         return FolderTables(spark, str(folder))
     namespace = f"kept_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {namespace} LOCATION '{folder}'")
-    return NamedTables(spark, namespace)
+    return NamedTables(spark, namespace, {"t": ("k", 4), "profile_index": (SESSION, 4)} if kind == "buckets" else None)
 
 
 def rows_of(tables, name, schema):
     return sorted(map(tuple, tables.read(name, schema).collect()), key=str)
 
 
-@pytest.mark.parametrize("kind", ["folder", "names"])
+@pytest.mark.parametrize("kind", ["folder", "names", "buckets"])
 def test_days_are_replaced_by_name(spark, tmp_path, kind):
     tables = new_tables(spark, kind, tmp_path)
     tables.replace_days(spark.createDataFrame([("a", 1, "20260101"), ("b", 2, "20260102"), ("c", 3, "20260103")], SCHEMA), "t", SCHEMA, [])
@@ -122,3 +123,37 @@ def test_erased_people_are_gone_from_all_tables(spark, tmp_path):
     assert contents(tables) == fresh(spark, tmp_path / "fresh", left, history.limit(0))
     assert [r.release_session for r in tables.read("unreadable_payloads", LOG_SCHEMA).collect()] == ["s4"]
     assert not any(warehouse.erase_people(tables, people).values())
+
+
+def test_an_index_in_buckets_is_not_shuffled(spark, tmp_path):
+    tables = new_tables(spark, "buckets", tmp_path / "kept")
+    log, history = spark.createDataFrame(LOG, LOG_SCHEMA), spark.createDataFrame(HISTORY, CUSTOMER_SCHEMA)
+    warehouse.refresh(tables, log, history)
+    assert contents(tables) == fresh(spark, tmp_path / "fresh", log, history)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        found = warehouse.session_profiles(tables, tables.read("dw_exposure", EVENT_SCHEMA).where("bdp_day = '20260302'"))
+        assert [r[SESSION] for r in found.collect()] == ["s2"]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    # The index is the first table of the plan, under the join.
+    plan = plan.split("Initial Plan")[-1]
+    index, events = plan.split("profile_index", 1)
+    assert "SortMergeJoin" in index and "Exchange" not in index and "Exchange" in events
+
+
+def test_sql_functions_read_only_their_days(spark, tmp_path):
+    tables = new_tables(spark, "names", tmp_path)
+    warehouse.refresh(tables, spark.createDataFrame(LOG, LOG_SCHEMA), spark.createDataFrame(HISTORY, CUSTOMER_SCHEMA))
+    for function in register_mart_functions(tables):
+        mart = function.removesuffix("_days")
+        schema = TABLE_SCHEMAS[mart]
+        stored = rows_of(tables, mart, schema)
+        for first, last in (("20260302", None), ("20260301", "20260302"), ("20260303", "20260301")):
+            rows = spark.sql(f"SELECT * FROM {function}('{first}'{f", '{last}'" if last else ''})")
+            assert rows.schema.names == schema.names
+            assert sorted(map(tuple, rows.collect()), key=str) == [r for r in stored if first <= r[-1] <= (last or first)]
+    plan = spark.sql("SELECT * FROM dm_exposure_sources_days('20260302')")._jdf.queryExecution().executedPlan().toString()
+    assert "20260302" in plan.split("PartitionFilters:", 1)[1].split("]")[0]
