@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel.model import DAY, PLACEHOLDER_DEVICE, SESSION, STAGE_CLICK, STAGE_REGISTER, STATUS, UNKNOWN_IDCARD
-from adfunnel.operators.metrics import count_distinct_non_null, count_rows
+from adfunnel.operators.metrics import count_non_null, count_rows
 from adfunnel.plans.approx import THETA_LG_NOM_ENTRIES
 from adfunnel.plans.marts import with_age_range
 from adfunnel.plans.runs import day_range
@@ -32,16 +31,29 @@ def customer_cube_subtotals(customers: DataFrame) -> DataFrame:
     """Distinct people and events per day for every subset of five dimensions.
 
     ``level`` names the dimensions of a row's subset; the others are NULL.
-    Rows are first collapsed per person and dimensions, so the step that
-    repeats them once per level sees no re-sent copies and few hot groups.
+    A person with one combination of values on a day counts once at every
+    level, so such people are counted by combination, and only these counts are
+    repeated once per level.  The rows of others are repeated themselves.  They
+    lie in one task per person and day, which finds a level's repeated values
+    without moving them.
     """
     people = with_age_range(customers).groupBy(DAY, *SUBTOTAL_DIMS, "idcard").agg(count_rows().alias("n"))
-    levels = [[DAY, *dims] for size in range(len(SUBTOTAL_DIMS) + 1) for dims in combinations(SUBTOTAL_DIMS, size)]
-    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_DIMS))
-    totals = people.groupingSets(levels, DAY, *SUBTOTAL_DIMS).agg(
-        level.alias("level"), count_distinct_non_null("idcard").alias("user_count"), F.sum("n").alias("total_count")
+    # A level has a bit for each of its dimensions; ``_all`` rows stand for all levels.
+    finest = 2 ** len(SUBTOTAL_DIMS) - 1
+    every = F.sequence(F.lit(0), F.lit(finest))
+    has = [F.col("_level").bitwiseAND(2**i) != 0 for i in range(len(SUBTOTAL_DIMS))]
+    dims = [F.when(kept, F.col(c)).alias(c) for kept, c in zip(has, SUBTOTAL_DIMS)]
+
+    alone = people.withColumn("_all", F.count("*").over(Window.partitionBy(DAY, "idcard")) == 1)
+    repeated = alone.withColumn("_level", F.explode(F.when(F.col("_all"), F.array(F.lit(finest))).otherwise(every)))
+    persons = repeated.select(DAY, "idcard", "_all", "_level", *dims, "n").groupBy(DAY, "idcard", "_all", "_level", *SUBTOTAL_DIMS).agg(F.sum("n").alias("n"))
+    counts = persons.groupBy(DAY, "_all", "_level", *SUBTOTAL_DIMS).agg(count_non_null("idcard").alias("users"), F.sum("n").alias("n"))
+    levels = counts.withColumn("_level", F.explode(F.when(F.col("_all"), every).otherwise(F.array("_level"))))
+    totals = levels.select(DAY, "_level", *dims, "users", "n").groupBy(DAY, "_level", *SUBTOTAL_DIMS).agg(
+        F.sum("users").alias("user_count"), F.sum("n").alias("total_count")
     )
-    return totals.select(DAY, "level", *SUBTOTAL_DIMS, "user_count", "total_count")
+    level = F.concat_ws(",", *(F.when(kept, F.lit(c)) for kept, c in zip(has, SUBTOTAL_DIMS)))
+    return totals.select(DAY, level.alias("level"), *SUBTOTAL_DIMS, "user_count", "total_count")
 
 
 def day_summaries(customers: DataFrame) -> DataFrame:

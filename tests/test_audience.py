@@ -34,3 +34,16 @@ def test_summaries_of_days_do_not_depend_on_other_days(spark):
     day = customers.where("bdp_day = '20260203'")
     alone, among = audience.day_summaries(day), audience.day_summaries(customers).where("bdp_day = '20260203'")
     assert sorted(map(str, alone.collect())) == sorted(map(str, among.collect()))
+
+
+def test_subtotals_count_people_once_at_every_level(spark):
+    # Made-up people: one with two combinations of values, one with repeated rows, and rows without an id.
+    rows = [("ann", "s1", "c1"), ("ann", "s1", "c2"), ("bob", "s1", "c1"), ("bob", "s1", "c1"), (None, "s1", None), (None, None, "c1")]
+    customers = spark.createDataFrame([(*r, "1", 30, 1, "d1") for r in rows], "idcard string, sources string, channels string, device_type string, age int, gender int, bdp_day string")
+    totals = audience.customer_cube_subtotals(customers)
+    found = {(r.level, r.sources, r.channels): (r.user_count, r.total_count) for r in totals.collect()}
+    assert found["", None, None] == (2, 6)
+    assert (found["sources", "s1", None], found["sources", None, None]) == ((2, 5), (0, 1))
+    assert (found["channels", None, "c1"], found["channels", None, "c2"], found["channels", None, None]) == ((2, 4), (1, 1), (0, 1))
+    # Expand would repeat every person's rows once per level before they are moved.
+    assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
