@@ -21,6 +21,9 @@ EXPORT_SCHEMA = T.StructType(
     + [*_SHARED, *_LOG_ONLY, *_CUSTOMER_ONLY, LOG_SCHEMA["ct"], LOG_SCHEMA[DAY]]
 )
 
+# Tasks among which the rows of one person or session are dealt.
+KEY_PARTS = 32
+
 
 def person_rows(log: DataFrame, history: DataFrame, people: DataFrame) -> DataFrame:
     """Every stored row about one of ``people`` (column ``idcard``), with the ``person`` it is about.
@@ -46,7 +49,10 @@ def person_rows(log: DataFrame, history: DataFrame, people: DataFrame) -> DataFr
         owners.select(key("session:", SESSION), "idcard")
     )
     looked_up = F.when(names_someone("_named"), key("person:", "_named")).otherwise(key("session:", SESSION))
-    return align_to_schema(stored.withColumn("_key", looked_up).join(known, "_key"), EXPORT_SCHEMA)
+    # A placeholder session can hold a tenth of all rows, so the rows of each key are dealt to several tasks.
+    part = F.pmod(F.xxhash64(*stored.columns), F.lit(KEY_PARTS)).cast("int")
+    known = known.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    return align_to_schema(stored.withColumns({"_key": looked_up, "_part": part}).join(known, ["_key", "_part"]), EXPORT_SCHEMA)
 
 
 def export_people(log: DataFrame, history: DataFrame, people: DataFrame, folder: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from adfunnel.model import CUSTOMER_SCHEMA, LOG_SCHEMA
-from adfunnel.plans.people import export_people
+from adfunnel.plans.people import export_people, person_rows
 
 
 def log_row(session, idcard, n):
@@ -38,3 +40,18 @@ def test_people_get_their_own_rows_alone(spark, tmp_path):
 def test_no_requests_give_an_empty_export(spark, tmp_path):
     log, history = spark.createDataFrame([log_row("s", "ann", 1)], LOG_SCHEMA), spark.createDataFrame([], CUSTOMER_SCHEMA)
     assert export_people(log, history, spark.createDataFrame([], "idcard string"), str(tmp_path / "export")).count() == 0
+
+
+def test_rows_of_a_large_session_are_dealt_to_several_tasks(spark):
+    log = [log_row("own", "ann", 0)] + [log_row("own", None, n) for n in range(1, 200)]
+    people = spark.createDataFrame([("ann",)], "idcard string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = person_rows(spark.createDataFrame(log, LOG_SCHEMA), spark.createDataFrame([], CUSTOMER_SCHEMA), people)
+        counts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(counts) == 200 and max(counts) < 150
