@@ -14,21 +14,30 @@ therefore split by the size of its product: the counts of the side with more
 of them are spread over as many parts as the product needs, and those of the
 other side are repeated once per part.  There are never more parts than counts
 to spread, so the repeated rows stay below the joined ones.
+
+Cubes have nearly as many groups as the largest sessions have joined rows.
+Moving these rows to their groups would cost far more than making them.  So
+``profile_cube_counts`` sends such sessions' few customer counts to all tasks,
+and joins them where the groups already are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.model import SESSION
 from adfunnel.operators.metrics import count_rows
+from adfunnel.operators.slots import SLOT, deal_by_day
 
 # Joined rows that one part of a session makes, about.
 PART_ROWS = 50_000
 
+# The most sessions, and the most of their customer counts, that are sent to all tasks.
+HOT_SESSIONS, HOT_COUNTS = 100, 200_000
+
 
 def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
     """Rows per (non-NULL session, dims), as column ``name``; with ``weight``,
@@ -42,7 +51,7 @@ def session_counts(df: DataFrame, dims: Sequence[str], name: str, weight: str |
 
 
 def split_sessions(e: DataFrame, c: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
-    """Sessions whose product needs more than one part: their number of ``_parts``, and whether events are spread.
+    """Sessions whose product needs more than one part: their number of ``_parts``, whether events are spread, and the customer counts.
 
     ``e`` and ``c`` have count columns ``_e`` and ``_c``.  Reading these keeps
     the columns of both aggregates as the join needs them, so that Spark reuses
@@ -57,6 +66,7 @@ def split_sessions(e: DataFrame, c: DataFrame, part_rows: int = PART_ROWS) -> Da
             SESSION,
             F.least(needed, F.greatest("_ne", "_nc")).cast("int").alias("_parts"),
             (F.col("_ne") >= F.col("_nc")).alias("_spread_events"),
+            "_nc",
         )
         .where("_parts > 1")
     )
@@ -70,18 +80,24 @@ def _in_parts(counts: DataFrame, split: DataFrame, dims: Sequence[str], spread:
         .when(spread, F.array(own))
         .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
     )
-    return counts.join(split, SESSION, "left").withColumn("_part", F.explode(parts)).drop("_parts", "_spread_events")
+    return counts.join(split, SESSION, "left").withColumn("_part", F.explode(parts)).drop("_parts", "_spread_events", "_nc")
 
 
 def pair_up(
-    e: DataFrame, c: DataFrame, event_dims: Sequence[str], profile_dims: Sequence[str], part_rows: int = PART_ROWS
+    e: DataFrame,
+    c: DataFrame,
+    event_dims: Sequence[str],
+    profile_dims: Sequence[str],
+    part_rows: int = PART_ROWS,
+    split: DataFrame | None = None,
 ) -> DataFrame:
     """Join event counts ``e`` and customer counts ``c`` on the session, in parts of about ``part_rows`` rows.
 
     The parts are dealt to a fixed number of tasks.  Adaptive execution would
     merge these, as it sees the small counts and not the rows they make.
+    ``split`` has the sessions' parts, if they are known already.
     """
-    split = split_sessions(e, c, part_rows)
+    split = split_sessions(e, c, part_rows) if split is None else split
     tasks = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = _in_parts(e, split, event_dims, F.col("_spread_events")).repartition(tasks, SESSION, "_part")
     c = _in_parts(c, split, profile_dims, ~F.col("_spread_events"))
@@ -113,3 +129,39 @@ def profile_pair_counts(
     return pairs.groupBy(*event_dims, *profile_dims).agg(
         F.sum(F.col("_e") * F.col("_c")).cast("bigint").alias(name)
     )
+
+
+def hot_sessions(split: DataFrame) -> DataFrame:
+    """Of the sessions that need more than one part, those with the most; few enough to send to all tasks."""
+    largest = [F.desc("_parts"), SESSION]
+    first = split.orderBy(*largest).limit(HOT_SESSIONS)
+    return first.withColumn("_sent", F.sum("_nc").over(Window.orderBy(*largest))).where(F.col("_sent") <= HOT_COUNTS).select(SESSION)
+
+
+def profile_cube_counts(
+    events: DataFrame,
+    customers: DataFrame,
+    event_dims: Sequence[str],
+    profile_dims: Sequence[str],
+    name: str,
+    customer_weight: str | None = None,
+    part_rows: int = PART_ROWS,
+) -> DataFrame:
+    """The same as ``profile_pair_counts``, for dimensions with many combinations; ``event_dims`` include the day.
+
+    The result lies in few tasks a day, so that it can be written as it is.
+    """
+    e = session_counts(events, event_dims, "_e")
+    c = session_counts(customers, profile_dims, "_c", customer_weight)
+    split = split_sessions(e, c, part_rows)
+    hot = F.broadcast(hot_sessions(split))
+    rest = pair_up(e.join(hot, SESSION, "left_anti"), c.join(hot, SESSION, "left_anti"), event_dims, profile_dims, split=split)
+    pairs = rest.groupBy(*event_dims, *profile_dims).agg(F.sum(F.col("_e") * F.col("_c")).alias("_e"))
+    # Pairs are complete; a hot session's events still lack their customer rows.
+    dealt = deal_by_day(pairs.unionByName(e.join(hot, SESSION, "left_semi"), allowMissingColumns=True), event_dims)
+    sent = c.join(hot, SESSION, "left_semi").select(SESSION, F.col("_c"), *(F.col(d).alias(f"_{d}") for d in profile_dims))
+    made = dealt.join(F.broadcast(sent), SESSION, "left")
+    dims = (F.when(F.col(SESSION).isNull(), F.col(d)).otherwise(F.col(f"_{d}")).alias(d) for d in profile_dims)
+    rows = made.select(SLOT, *event_dims, *dims, (F.col("_e") * F.coalesce("_c", F.lit(1))).alias("_n"))
+    counts = rows.groupBy(SLOT, *event_dims, *profile_dims).agg(F.sum("_n").cast("bigint").alias(name))
+    return counts.drop(SLOT)

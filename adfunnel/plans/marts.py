@@ -20,7 +20,7 @@ from adfunnel.model import (
     REGISTER_USERS_DIMS,
 )
 from adfunnel.operators.metrics import count_distinct_non_null, count_non_null, count_rows, share_of_day
-from adfunnel.operators.profile_join import profile_pair_counts
+from adfunnel.operators.profile_join import profile_cube_counts
 
 
 def with_age_range(customers: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def exposure_cube(exposures: DataFrame, customers: DataFrame, weight: str | None
     event_dims = ["sources", "channels", "device_type", DAY]
     profile_dims = ["age_range", "gender", "area_code"]
     prof = customers if weight is not None else with_age_range(customers)
-    pairs = profile_pair_counts(
+    pairs = profile_cube_counts(
         exposures.select("release_session", *event_dims),
         prof.select("release_session", *profile_dims, *([weight] if weight else [])),
         event_dims,
@@ -96,7 +96,8 @@ def exposure_cube(exposures: DataFrame, customers: DataFrame, weight: str | None
         customer_weight=weight,
     )
     totals = exposures.groupBy(DAY).agg(count_rows().alias("_day_exposures"))
-    return pairs.join(totals, DAY, "inner").select(
+    # One total a day: joining them in place leaves the far more numerous pairs where they are.
+    return pairs.join(F.broadcast(totals), DAY, "inner").select(
         *CUSTOMER_CUBE_DIMS,
         "exposure_count",
         share_of_day("exposure_count", F.col("_day_exposures")).alias("exposure_share"),
@@ -118,7 +119,7 @@ def click_cube(clicks: DataFrame, customers: DataFrame, weight: str | None = Non
     event_dims = ["sources", "channels", DAY]
     profile_dims = ["age_range", "aid"]
     prof = customers if weight is not None else with_age_range(customers)
-    pairs = profile_pair_counts(
+    pairs = profile_cube_counts(
         clicks.select("release_session", *event_dims),
         prof.select("release_session", *profile_dims, *([weight] if weight else [])),
         event_dims,

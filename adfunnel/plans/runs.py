@@ -58,6 +58,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     **MART_SCHEMAS,
 }
 
+# Cubes, whose rows are made where their day is written.
+LAID_OUT = ("dm_exposure_cube", "dm_click_cube")
+
 _DAY_RE = re.compile(r"^[0-9]{8}$")
 
 
@@ -171,7 +174,7 @@ def fill_profile_index(
     missing = sorted((_days_of(customers) - have | stale) - set(skip_days))
     if missing:
         write_day_partitions(marts.profile_index(filter_days(customers, missing)), path, PROFILE_INDEX_SCHEMA,
-                             "overwrite", days=missing, cache_for_day_check=True)
+                             "overwrite", days=missing)
     if versions is not None:
         # Recorded last: a run that stops before this indexes the days again.
         now = int(time.time() * 1000)
@@ -230,9 +233,8 @@ def build_days(
         if table in journal.done:
             return
         df = df_factory()
-        # Marts are aggregates: cache them for the emptied-days check.
         write_day_partitions(df, path[table], TABLE_SCHEMAS[table], "overwrite",
-                             files_per_day if spread else None, days, cache_for_day_check=not spread)
+                             files_per_day if spread else None, days, laid_out=table in LAID_OUT)
         journal.record(table)
         if after_table is not None:
             after_table(table)

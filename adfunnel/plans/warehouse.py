@@ -37,7 +37,7 @@ from adfunnel.model import (
 )
 from adfunnel.operators.filters import filter_days
 from adfunnel.plans import detail, marts
-from adfunnel.plans.runs import TABLE_SCHEMAS, day_versions
+from adfunnel.plans.runs import LAID_OUT, TABLE_SCHEMAS, day_versions
 from adfunnel.sources.stores import Tables
 
 HISTORY = "history"
@@ -165,7 +165,7 @@ def refresh(
         marked = {d: v.removeprefix(STALE) for (t, d), v in versions.stored.items() if t == table and v.startswith(STALE)}
         rewritten[table] = sorted(stale | marked.keys())
         if rewritten[table]:
-            tables.replace_days(rows(rewritten[table]), table, schema, rewritten[table])
+            tables.replace_days(rows(rewritten[table]), table, schema, rewritten[table], laid_out=table in LAID_OUT)
             versions.put(table, marked | {d: now(table, d) for d in stale})
 
     def stored(table: str, days: Sequence[str]) -> DataFrame:

@@ -94,3 +94,22 @@ def test_splitting_a_session_repeats_few_rows(spark):
         assert pair_up(e, c, ["a"], ["b"], part_rows).count() == sum(a * b for a, b in sizes.values())
     pairs = profile_pair_counts(*made, ["a"], ["b"], "n", part_rows=100)
     assert pairs.agg(F.sum("n")).first()[0] == sum(a * b for a, b in sizes.values())
+
+
+def test_cubes_make_the_pairs_of_large_sessions_where_they_are_counted(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.profile_join import profile_cube_counts, profile_pair_counts
+
+    # Made-up sessions: two large ones with common values, a plain one, and one without an id.
+    sizes = {"one": (300, 40), "two": (50, 60), "plain": (2, 2), None: (5, 5)}
+    events, customers = (
+        spark.createDataFrame([(s, i or None, "d1") for s, n in sizes.items() for i in range(n[k])], f"release_session string, {d} int, {day} string")
+        for k, (d, day) in enumerate((("a", "bdp_day"), ("b", "unused")))
+    )
+    args = (events.unionAll(events), customers, ["a", "bdp_day"], ["b"], "n")
+    cube, pairs = profile_cube_counts(*args, part_rows=100), profile_pair_counts(*args)
+    assert cube.exceptAll(pairs).count() == 0 and pairs.exceptAll(cube).count() == 0
+    assert cube.agg(F.sum("n")).first()[0] == 2 * (300 * 40 + 50 * 60 + 2 * 2)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("BroadcastHashJoin")[0]
