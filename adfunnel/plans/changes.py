@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from adfunnel.model import DAY
 from adfunnel.operators.filters import filter_days
+from adfunnel.operators.slots import SLOT, deal_by_day
 from adfunnel.plans.mart_schemas import MART_SCHEMAS
 from adfunnel.plans.warehouse import EVENT_COUNTS
 from adfunnel.sources.stores import Tables
@@ -31,11 +32,12 @@ def table_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key that only one table has or whose other columns differ: ``new``'s columns and ``change``.
 
     Keys are unique in each table, and a null equals a null.  Removed rows have
-    nulls beside their key.  Both tables are grouped once, together.
+    nulls beside their key.  Both tables are grouped once, together, in few
+    tasks a day, so that the changes can be written as they are.
     """
     values = [c for c in new.columns if c not in keys]
     sides = old.select(*new.columns, F.lit(False).alias("_new")).unionAll(new.select("*", F.lit(True).alias("_new")))
-    pairs = sides.groupBy(*keys).agg(
+    pairs = deal_by_day(sides, keys).groupBy(SLOT, *keys).agg(
         F.bool_or(~F.col("_new")).alias("_in_old"),
         F.bool_or("_new").alias("_in_new"),
         *(F.max(F.when(~F.col("_new"), F.col(c))).alias(f"_old_{c}") for c in values),
@@ -54,11 +56,18 @@ def apply_changes(tables: Tables, name: str, schema: T.StructType, changes: Data
     """
     days = sorted(r[0] for r in changes.select(DAY).distinct().collect())
     if days:
-        gone = changes.select(*(F.col(c).alias(f"_{c}") for c in keys))
-        same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
-        kept = filter_days(tables.read(name, schema), days).join(gone, same, "left_anti")
-        present = changes.where(F.col(CHANGE) != REMOVED).select(*schema.names)
-        tables.replace_days(kept.unionByName(present), name, schema, days)
+        kept = filter_days(tables.read(name, schema), days).withColumn(CHANGE, F.lit(None).cast("string"))
+        both = deal_by_day(kept.unionByName(changes.select(*schema.names, CHANGE)), keys)
+        values = [c for c in schema.names if c not in keys]
+        # A key has one row in each table at most; that of the changes counts.
+        newest = {c: (F.max(F.when(F.col(CHANGE).isNotNull(), F.col(c))), F.max(F.when(F.col(CHANGE).isNull(), F.col(c)))) for c in values}
+        found = both.groupBy(SLOT, *keys).agg(
+            F.max(CHANGE).alias(CHANGE), *(side.alias(f"_{i}_{c}") for c, sides in newest.items() for i, side in enumerate(sides))
+        )
+        rows = found.where(~F.col(CHANGE).eqNullSafe(REMOVED)).select(
+            *keys, *(F.when(F.col(CHANGE).isNotNull(), F.col(f"_0_{c}")).otherwise(F.col(f"_1_{c}")).alias(c) for c in values)
+        )
+        tables.replace_days(rows, name, schema, days, laid_out=True)
     return days
 
 
@@ -66,7 +75,7 @@ def store_mart_changes(old: Tables, new: Tables, changes: Tables) -> None:
     """Write the changes from ``old`` to ``new`` into an empty store, a table for each mart."""
     for name, schema in MART_SCHEMAS.items():
         found = table_changes(old.read(name, schema), new.read(name, schema), mart_keys(name))
-        changes.replace_days(found, name, changes_schema(name), [])
+        changes.replace_days(found, name, changes_schema(name), [], laid_out=True)
 
 
 def changes_schema(name: str) -> T.StructType:
