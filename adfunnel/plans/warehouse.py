@@ -70,6 +70,9 @@ VERSIONS, VERSIONS_SCHEMA = "input_versions", T.StructType(
 # Put before the version of a cube day whose customer rows have changed.
 STALE = "stale "
 
+# The most people to erase whose ids are sent to all tasks, so that the log stays where it lies while they are looked up.
+SENT_PEOPLE = 1_000_000
+
 # The measure that counts a mart's events.
 EVENT_COUNTS = {
     "dm_customer_sources": "total_count",
@@ -231,6 +234,8 @@ def erase_people(tables: Tables, people: DataFrame) -> dict[str, list[str]]:
     ``unreadable_payloads``.  Returns the days rewritten per table.
     """
     people = people.where("idcard IS NOT NULL").select("idcard").distinct()
+    if people.count() <= SENT_PEOPLE:
+        people = F.broadcast(people)
     log, history = tables.read("session_log", LOG_SCHEMA), tables.read("customer_history", CUSTOMER_SCHEMA)
     rewritten = {}
     for name, rows, schema in (
@@ -244,8 +249,8 @@ def erase_people(tables: Tables, people: DataFrame) -> dict[str, list[str]]:
 
     log, history = tables.read("session_log", LOG_SCHEMA), tables.read("customer_history", CUSTOMER_SCHEMA)
     unreadable = log.where(payload_form("exts") == "invalid")
-    days = sorted(r[0] for r in unreadable.select(DAY).distinct().collect())
-    tables.replace_days(unreadable, "unreadable_payloads", LOG_SCHEMA, days)
+    # The days that these rows have are replaced without being named, which would take another read of all payloads.
+    tables.replace_days(unreadable, "unreadable_payloads", LOG_SCHEMA, [])
     changed = {*rewritten["session_log"], *rewritten["customer_history"]}
     return rewritten | (refresh(tables, log, history, changed) if changed else {})
 

@@ -134,3 +134,12 @@ def test_payloads_with_many_keys_and_strings(spark):
     rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "n int, exts string")
     got = {r.n: r.a for r in with_payload_values(rows, ["a"]).collect()}
     assert got == {k: want for k, (_, want) in enumerate(cases)}
+
+
+def test_keys_written_with_escapes_are_found(spark):
+    from adfunnel.functions.payload import with_payload_values
+
+    # Made-up payloads.
+    payloads = ['{"idcard": 12.50}', '{"\\u0069dcard":"b"}', '{"id":"c"}', '{"id":"idcard"}', '{"idcard":"d"', "", None]
+    rows = with_payload_values(spark.createDataFrame([(p,) for p in payloads], "exts string"), ["idcard", "id"]).collect()
+    assert [(r.idcard, r.id) for r in rows] == [("12.50", None), ("b", None), (None, "c"), (None, "idcard"), (None, None), (None, None), (None, None)]

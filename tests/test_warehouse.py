@@ -125,6 +125,21 @@ def test_erased_people_are_gone_from_all_tables(spark, tmp_path):
     assert not any(warehouse.erase_people(tables, people).values())
 
 
+def test_the_log_is_not_moved_to_look_up_erased_people(spark, tmp_path, monkeypatch):
+    tables, plans = FolderTables(spark, str(tmp_path / "kept")), {}
+    tables.replace_days(spark.createDataFrame(LOG, LOG_SCHEMA), "session_log", LOG_SCHEMA, [])
+    tables.replace_days(spark.createDataFrame(HISTORY, CUSTOMER_SCHEMA), "customer_history", CUSTOMER_SCHEMA, [])
+    monkeypatch.setattr(tables, "replace_days", lambda df, name, *_: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}))
+    monkeypatch.setattr(warehouse, "refresh", lambda *_: {})
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        warehouse.erase_people(tables, spark.createDataFrame([("990001199401010011",)], "idcard string"))
+    finally:
+        spark.conf.unset(setting)
+    assert "BroadcastHashJoin" in plans["session_log"] and "SortMergeJoin" not in plans["session_log"]
+
+
 def test_an_index_in_buckets_is_not_shuffled(spark, tmp_path):
     tables = new_tables(spark, "buckets", tmp_path / "kept")
     log, history = spark.createDataFrame(LOG, LOG_SCHEMA), spark.createDataFrame(HISTORY, CUSTOMER_SCHEMA)
