@@ -18,12 +18,15 @@ to spread, so the repeated rows stay below the joined ones.
 Cubes have nearly as many groups as the largest sessions have joined rows.
 Moving these rows to their groups would cost far more than making them.  So
 ``profile_cube_counts`` sends such sessions' few customer counts to all tasks,
-and joins them where the groups already are.
+and joins them where the groups already are.  The largest session alone makes
+most groups.  Its joined rows are distinct, so they are not grouped at all: what
+other sessions add to them is put in first, and they are made last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,10 +135,42 @@ def profile_pair_counts(
 
 
 def hot_sessions(split: DataFrame) -> DataFrame:
-    """Of the sessions that need more than one part, those with the most; few enough to send to all tasks."""
+    """Of the sessions that need more than one part, those with the most; few enough to send to all tasks.
+
+    ``_largest`` marks the first of them.
+    """
     largest = [F.desc("_parts"), SESSION]
-    first = split.orderBy(*largest).limit(HOT_SESSIONS)
-    return first.withColumn("_sent", F.sum("_nc").over(Window.orderBy(*largest))).where(F.col("_sent") <= HOT_COUNTS).select(SESSION)
+    first, order = split.orderBy(*largest).limit(HOT_SESSIONS), Window.orderBy(*largest)
+    ranked = first.select(SESSION, F.sum("_nc").over(order).alias("_sent"), (F.row_number().over(order) == 1).alias("_largest"))
+    return ranked.where(F.col("_sent") <= HOT_COUNTS).select(SESSION, "_largest")
+
+
+def _with_largest(counts: DataFrame, own: DataFrame, event_dims: Sequence[str], profile_dims: Sequence[str], name: str) -> DataFrame:
+    """Add the largest session's pairs to ``counts``, which has its events in the rows marked ``_largest``.
+
+    ``own`` has its customer counts ``_c``, numbered by ``_id``.  Rows of one
+    combination of ``event_dims`` share a task.  For each, the counts that
+    belong to a number of ``own`` are listed, and the list is filled up with all
+    other numbers before it is laid out in rows.
+    """
+    same = reduce(Column.__and__, (F.col(d).eqNullSafe(F.col(f"_{d}")) for d in profile_dims))
+    found = counts.join(F.broadcast(own.drop("_c")), ~F.col("_largest") & same, "left")
+    listed = F.col("_largest") | F.col("_id").isNotNull()
+    lists = (
+        found.select(SLOT, *event_dims, "_largest", "_id", "_n", listed.alias("_listed"), *(F.when(~listed, F.col(d)).alias(d) for d in profile_dims))
+        .groupBy(SLOT, *event_dims, "_listed", *profile_dims)
+        .agg(
+            F.max(F.when(F.col("_largest"), F.col("_n"))).alias("_e"),
+            F.collect_list(F.when(~F.col("_largest"), F.struct("_id", "_n"))).alias("_counts"),
+        )
+    )
+    ids = F.broadcast(own.agg(F.collect_list("_id").alias("_ids")))
+    others = F.transform(F.array_except("_ids", F.col("_counts")["_id"]), lambda i: F.struct(i.alias("_id"), F.lit(0).cast("bigint").alias("_n")))
+    full = F.when(F.col("_e").isNull(), F.col("_counts")).otherwise(F.concat("_counts", others))
+    rows = lists.crossJoin(ids).select(*event_dims, *profile_dims, "_e", F.inline(full))
+    dims = (F.when(F.col("_id").isNull(), F.col(d)).otherwise(F.col(f"_{d}")).alias(d) for d in profile_dims)
+    total = F.col("_n") + F.coalesce(F.col("_e") * F.col("_c"), F.lit(0))
+    return rows.join(F.broadcast(own), "_id", "left").select(*event_dims, *dims, total.cast("bigint").alias(name))
 
 
 def profile_cube_counts(
@@ -158,10 +193,13 @@ def profile_cube_counts(
     rest = pair_up(e.join(hot, SESSION, "left_anti"), c.join(hot, SESSION, "left_anti"), event_dims, profile_dims, split=split)
     pairs = rest.groupBy(*event_dims, *profile_dims).agg(F.sum(F.col("_e") * F.col("_c")).alias("_e"))
     # Pairs are complete; a hot session's events still lack their customer rows.
-    dealt = deal_by_day(pairs.unionByName(e.join(hot, SESSION, "left_semi"), allowMissingColumns=True), event_dims)
-    sent = c.join(hot, SESSION, "left_semi").select(SESSION, F.col("_c"), *(F.col(d).alias(f"_{d}") for d in profile_dims))
-    made = dealt.join(F.broadcast(sent), SESSION, "left")
+    dealt = deal_by_day(pairs.unionByName(e.join(hot, SESSION), allowMissingColumns=True), event_dims)
+    sent = c.join(hot, SESSION).select(SESSION, "_largest", "_c", *(F.col(d).alias(f"_{d}") for d in profile_dims))
+    others = F.broadcast(sent.where(~F.col("_largest")).drop("_largest"))
+    made = dealt.join(others, SESSION, "left")
     dims = (F.when(F.col(SESSION).isNull(), F.col(d)).otherwise(F.col(f"_{d}")).alias(d) for d in profile_dims)
-    rows = made.select(SLOT, *event_dims, *dims, (F.col("_e") * F.coalesce("_c", F.lit(1))).alias("_n"))
-    counts = rows.groupBy(SLOT, *event_dims, *profile_dims).agg(F.sum("_n").cast("bigint").alias(name))
-    return counts.drop(SLOT)
+    rows = made.select(SLOT, *event_dims, *dims, F.coalesce("_largest", F.lit(False)).alias("_largest"), (F.col("_e") * F.coalesce("_c", F.lit(1))).alias("_n"))
+    counts = rows.groupBy(SLOT, *event_dims, *profile_dims, "_largest").agg(F.sum("_n").alias("_n"))
+    own = sent.where("_largest").select("_c", *(f"_{d}" for d in profile_dims))
+    own = own.withColumn("_id", F.row_number().over(Window.orderBy(*(f"_{d}" for d in profile_dims))))
+    return _with_largest(counts, own, event_dims, profile_dims, name)

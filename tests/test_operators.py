@@ -113,3 +113,25 @@ def test_cubes_make_the_pairs_of_large_sessions_where_they_are_counted(spark):
     assert cube.agg(F.sum("n")).first()[0] == 2 * (300 * 40 + 50 * 60 + 2 * 2)
     plan = cube._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("BroadcastHashJoin")[0]
+
+
+def test_pairs_of_the_largest_session_are_not_grouped(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.profile_join import profile_cube_counts, profile_pair_counts
+
+    # Made-up sessions: "one" is the largest, "two" shares its values and has more, "plain" has some of both.
+    columns = "release_session string, {} int, {} int, bdp_day string"
+    events = [(s, i % 7 or None, i, f"d{i % 2}") for s, n in (("one", 90), ("two", 50), ("plain", 3)) for i in range(n)]
+    customers = [(s, i % 5 or None, i % 3 or None, "") for s, n in (("one", 12), ("two", 60), ("plain", 4)) for i in range(n)]
+    customers += [("two", 9, None, ""), ("plain", None, 9, ""), ("plain", 1, 1, "")]
+    args = (
+        spark.createDataFrame(events, columns.format("a", "b")), spark.createDataFrame(customers, columns.format("p", "q")).drop("bdp_day"),
+        ["a", "b", "bdp_day"], ["p", "q"], "n",
+    )
+    pairs = profile_pair_counts(*args)
+    for part_rows in (1, 100, 700, 10_000):
+        cube = profile_cube_counts(*args, part_rows=part_rows)
+        assert cube.exceptAll(pairs).count() == 0 and pairs.exceptAll(cube).count() == 0
+    last = cube._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
+    assert "Aggregate" not in last and "Exchange hashpartitioning" not in last
